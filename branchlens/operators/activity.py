@@ -150,3 +150,29 @@ def build_activity(src: SourceTables, params: ReportParams, *, with_roles: bool
         act = act.join(roles, "user_id", "left")
         return act.select(*ACTIVITY_COLUMNS)
     return act.select(*[c for c in ACTIVITY_COLUMNS if c not in ("role_id", "role_name")])
+
+
+def branch_type_names(src: SourceTables, params: ReportParams) -> DataFrame:
+    """``branch_id`` -> ``branch_type_name`` for valid branches (one row per
+    branch, so as small as the branch table)."""
+    names = src.dim("branch_types").select(F.col("id").alias("branch_type"),
+                                           F.col("branch_type").alias("branch_type_name"))
+    out = valid_branches(src, params).join(names, "branch_type", "inner").select(
+        "branch_id", "branch_type_name")
+    return F.broadcast(out) if src.is_small("branch") else out
+
+
+def approx_monthly_learners(src: SourceTables, params: ReportParams, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct learners per branch and calendar month over the
+    whole visit history (every extract rule except the date range).
+
+    Visits are first reduced to distinct (user, month) pairs, combined
+    map-side, so only those pairs meet the user join; the estimate is a
+    HyperLogLog++ count with relative standard deviation ``rsd``."""
+    v = visit_days(src, params, date_range=False)
+    pairs = (v.select("user_id", F.trunc("lesson_date", "month").alias("month"))
+             .groupBy("user_id", "month").agg(F.lit(1).alias("_one")).drop("_one"))
+    users = eligible_users(src, params).select("user_id", "branch_id")
+    return (pairs.join(users, "user_id", "inner")
+            .groupBy("branch_id", "month")
+            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("learners_estimate")))

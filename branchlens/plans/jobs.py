@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.operators import activity as act_ops
+from branchlens.operators import audit as audit_ops
+from branchlens.operators import directory as dir_ops
+from branchlens.operators import engagement as eng_ops
 from branchlens.operators import progress as prog_ops
 from branchlens.operators import summary as sum_ops
 from branchlens.operators import trend as trend_ops
@@ -116,3 +119,118 @@ def branch_week_growth(spark: SparkSession, source_dir: str, params: ReportParam
     """Week-over-week change of each branch's total active learners."""
     p = _p(params)
     return trend_ops.branch_week_growth(branch_summary(spark, source_dir, p), p)
+
+
+def daily_active_users(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Distinct learners per branch and day, lead-in days included."""
+    return eng_ops.daily_active_users(activity_table(spark, source_dir, params, with_roles=False))
+
+
+def weekly_active_days(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Days each learner studied in each reporting week, per branch."""
+    p = _p(params)
+    return eng_ops.weekly_active_days(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def weekly_new_learners(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Learners whose first active day in the range falls in each week."""
+    p = _p(params)
+    return eng_ops.weekly_new_learners(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def learner_streaks(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Weeks active, longest and current run of consecutive active weeks."""
+    p = _p(params)
+    return eng_ops.learner_streaks(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def inactive_learners(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
+                      k: int = 3) -> DataFrame:
+    """Learners active in the range but not in its last ``k`` weeks."""
+    p = _p(params)
+    return eng_ops.inactive_learners(activity_table(spark, source_dir, p, with_roles=False), p, k)
+
+
+def staff_weekly_split(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Active staff and participants per branch and week."""
+    p = _p(params)
+    return eng_ops.staff_weekly_split(activity_table(spark, source_dir, p), p)
+
+
+def join_cohort_weekly(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Weekly distinct active learners by joining month."""
+    p = _p(params)
+    return eng_ops.join_cohort_weekly(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def network_track_weekly(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Weekly distinct active learners per track across all branches."""
+    p = _p(params)
+    return eng_ops.network_track_weekly(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def weekly_active_rollup(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Weekly distinct active learners per network, branch type and branch."""
+    p = _p(params)
+    src = _sources(spark, source_dir, VISIT_TABLES)
+    act = act_ops.build_activity(src, p, with_roles=False)
+    types = act_ops.branch_type_names(src, p)
+    return eng_ops.weekly_active_rollup(act, types, p)
+
+
+def track_progress_distribution(spark: SparkSession, source_dir: str,
+                                params: ReportParams | None = None) -> DataFrame:
+    """Learners per track and highest lesson reached."""
+    return eng_ops.track_progress_distribution(
+        activity_table(spark, source_dir, params, with_roles=False))
+
+
+def approx_weekly_active_users(spark: SparkSession, source_dir: str,
+                               params: ReportParams | None = None) -> DataFrame:
+    """Estimated distinct active learners per branch and week."""
+    p = _p(params)
+    return eng_ops.approx_weekly_active_users(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def approx_lesson_quantiles(spark: SparkSession, source_dir: str,
+                            params: ReportParams | None = None) -> DataFrame:
+    """Approximate median and 90th percentile of the daily top lesson per track."""
+    return eng_ops.approx_lesson_quantiles(activity_table(spark, source_dir, params, with_roles=False))
+
+
+def approx_distinct_learners(spark: SparkSession, source_dir: str,
+                             params: ReportParams | None = None) -> DataFrame:
+    """Estimated distinct learners per branch and month over all visits."""
+    return act_ops.approx_monthly_learners(_sources(spark, source_dir, VISIT_TABLES), _p(params))
+
+
+def visit_quality_audit(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Visits lost at each rule of the extract; they sum to all visits."""
+    src = _sources(spark, source_dir, ("lessons_followup", "users_new", "lessons_mapping", "branch",
+                                       "branch_types", "tracks"))
+    return audit_ops.visit_quality_audit(src, _p(params))
+
+
+def directory_entries(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Every directory entry with whether it gets a report, or why not."""
+    p = _p(params)
+    src = _sources(spark, source_dir, VISIT_TABLES + ("branch_directory",))
+    act = act_ops.build_activity(src, p, with_roles=False)
+    return dir_ops.directory_entries(src["branch_directory"], act, p,
+                                     broadcast_branches=src.is_small("branch"))
+
+
+def delivery_manifest(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """One row per branch to be mailed: recipient, subject, period, files."""
+    p = _p(params)
+    src = _sources(spark, source_dir, VISIT_TABLES + ("branch_directory",))
+    act = act_ops.build_activity(src, p, with_roles=False)
+    small = src.is_small("branch")
+    entries = dir_ops.directory_entries(src["branch_directory"], act, p, broadcast_branches=small)
+    return dir_ops.delivery_manifest(entries, act, p, broadcast_branches=small)
+
+
+def directory_consistency(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Directory entries and branches that disagree."""
+    src = _sources(spark, source_dir, ("branch_directory", "branch"))
+    return dir_ops.directory_consistency(src["branch_directory"], src["branch"])

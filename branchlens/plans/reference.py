@@ -30,6 +30,17 @@ def _text_list(items) -> str:
     return "[" + ", ".join("'" + s.replace("'", "''") + "'" for s in items) + "]"
 
 
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+
+
+def title_case_sql(column: str) -> str:
+    """Title case in SQL: each run of cased letters gets an upper-case first
+    letter and lower-case rest; other characters stay."""
+    runs = f"regexp_extract_all({column}, '([{_CASED}]+|[^{_CASED}]+)', 1)"
+    fix = f"lambda r: CASE WHEN regexp_matches(r, '^[{_CASED}]') THEN upper(r[1]) || lower(r[2:]) ELSE r END"
+    return f"array_to_string(list_transform({runs}, {fix}), '')"
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
@@ -48,7 +59,12 @@ def substitutions(params: ReportParams, **extra) -> dict[str, str]:
         "trend_series": TREND_SERIES,
         "staff_roles": _text_list(params.staff_roles),
         "title": params.title.replace("'", "''"),
+        "recipient_sql": ("'" + params.recipient.replace("'", "''") + "'") if params.recipient
+                         else "d.branch_email",
+        "k": "3",
     }
+    for column in ("firstname_eng", "lastname_eng", "first_name", "last_name"):
+        subs[f"title_{column}"] = title_case_sql(column)
     subs.update({k: str(v) for k, v in extra.items()})
     return subs
 
@@ -59,4 +75,6 @@ def reference_sql(name: str, params: ReportParams | None = None, **extra) -> str
     subs = substitutions(p, **extra)
     activity = Template((SQL_DIR / "activity_extract.sql").read_text()).substitute(subs)
     subs["activity"] = "(\n" + activity + "\n)"
+    summary = Template((SQL_DIR / "branch_summary.sql").read_text()).substitute(subs)
+    subs["summary"] = "(\n" + summary + "\n)"
     return Template((SQL_DIR / f"{name}.sql").read_text()).substitute(subs)
