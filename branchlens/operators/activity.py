@@ -43,9 +43,12 @@ def valid_branches(src: SourceTables, params: ReportParams) -> DataFrame:
                     "branch_type"))
 
 
-def eligible_users(src: SourceTables, params: ReportParams) -> DataFrame:
-    """Users of a valid branch with their display fields."""
+def eligible_users(src: SourceTables, params: ReportParams, branch_id: int | None = None) -> DataFrame:
+    """Users of a valid branch with their display fields; only those of
+    ``branch_id`` when given."""
     branches = valid_branches(src, params)
+    if branch_id is not None:
+        branches = branches.where(F.col("branch_id") == F.lit(branch_id))
     if src.is_small("branch"):
         # at most one row per branch, so the branch table's bound holds
         branches = F.broadcast(branches)
@@ -140,11 +143,18 @@ def daily_top_lesson(src: SourceTables, params: ReportParams) -> DataFrame:
 
 
 def build_activity(src: SourceTables, params: ReportParams, *, with_roles: bool = True,
-                   visits: DataFrame | None = None) -> DataFrame:
+                   visits: DataFrame | None = None, branch_id: int | None = None) -> DataFrame:
     """The activity table (see ``ACTIVITY_COLUMNS``); without roles the two
-    role columns are left out."""
-    days = top_visit_per_day(src, params, visit_days(src, params, visits=visits))
-    act = days.join(eligible_users(src, params), "user_id", "inner")
+    role columns are left out.
+
+    With ``branch_id`` only that branch's rows are built: a user belongs to
+    one branch, so the visits are first reduced to that branch's users."""
+    users = eligible_users(src, params, branch_id)
+    v = visit_days(src, params, visits=visits)
+    if branch_id is not None:
+        v = v.join(users.select("user_id"), "user_id", "left_semi")
+    days = top_visit_per_day(src, params, v)
+    act = days.join(users, "user_id", "inner")
     if with_roles:
         roles = highest_role(src, params).select("user_id", "role_id", "role_name")
         act = act.join(roles, "user_id", "left")

@@ -89,3 +89,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 def path_join(base: str, *parts: str) -> str:
     base = base.rstrip("/")
     return "/".join([base, *parts]) if "://" in base or base.startswith("file:") else os.path.join(base, *parts)
+
+
+def run_concurrently(*steps):
+    """Runs independent steps (callables without arguments) as concurrent
+    Spark jobs from driver threads and returns their results in order; the
+    first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

@@ -6,13 +6,15 @@ over JDBC and to the directory delivered as a JSON array.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from branchlens.session import bounded_broadcast, path_join
+from branchlens.session import path_join
 from branchlens.sources.schemas import (ALL_SOURCES, DIMENSION_ROW_BOUNDS,
                                         SOURCE_SCHEMAS)
 
@@ -98,7 +100,9 @@ class SourceTables:
     """The validated source tables of one run.
 
     ``dim(name)`` returns a dimension table marked for broadcast once its row
-    count has been checked against its bound; the check runs once per table.
+    count has been checked against its bound (``DIMENSION_ROW_BOUNDS``); a
+    larger one is returned unmarked and joined by shuffle.  All dimensions
+    are checked together, once.
     """
 
     frames: dict[str, DataFrame]
@@ -112,9 +116,23 @@ class SourceTables:
 
     def dim(self, name: str) -> DataFrame:
         if name not in self._dims:
-            self._dims[name] = bounded_broadcast(self.frames[name], DIMENSION_ROW_BOUNDS[name])
+            self._check_dimensions()
         return self._dims[name]
 
+    def _check_dimensions(self) -> None:
+        """Counts the rows of every loaded dimension in one job (Parquet
+        answers from its footers) and marks those within their bound for
+        broadcast."""
+        names = [n for n in self.frames if n in DIMENSION_ROW_BOUNDS and n not in self._dims]
+        if not names:
+            return
+        tagged = reduce(DataFrame.unionByName,
+                        [self.frames[n].select(F.lit(n).alias("table")) for n in names])
+        found = dict(tagged.groupBy("table").count().collect())
+        for n in names:
+            small = found.get(n, 0) <= DIMENSION_ROW_BOUNDS[n]
+            self._dims[n] = F.broadcast(self.frames[n]) if small else self.frames[n]
+
     def is_small(self, name: str) -> bool:
         """Whether a dimension passed its size check."""
         return self.dim(name) is not self.frames[name]
@@ -130,5 +148,9 @@ class SourceTables:
 
 
 def load_sources(spark: SparkSession, base: str, tables: tuple[str, ...] = ALL_SOURCES) -> SourceTables:
-    """Read and validate the named source tables stored as Parquet under ``base``."""
-    return SourceTables({t: read_parquet_table(spark, base, t) for t in tables})
+    """Read and validate the named source tables stored as Parquet under
+    ``base``.  Footers are read concurrently; a mismatch in any table stops
+    the load."""
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8) or 1) as pool:
+        frames = list(pool.map(lambda t: read_parquet_table(spark, base, t), tables))
+    return SourceTables(dict(zip(tables, frames)))
