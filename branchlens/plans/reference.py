@@ -62,6 +62,8 @@ def substitutions(params: ReportParams, **extra) -> dict[str, str]:
         "recipient_sql": ("'" + params.recipient.replace("'", "''") + "'") if params.recipient
                          else "d.branch_email",
         "k": "3",
+        "branch_id": "1",
+        "test_recipient": "reports-test@example.org",
     }
     for column in ("firstname_eng", "lastname_eng", "first_name", "last_name"):
         subs[f"title_{column}"] = title_case_sql(column)
@@ -77,4 +79,20 @@ def reference_sql(name: str, params: ReportParams | None = None, **extra) -> str
     subs["activity"] = "(\n" + activity + "\n)"
     summary = Template((SQL_DIR / "branch_summary.sql").read_text()).substitute(subs)
     subs["summary"] = "(\n" + summary + "\n)"
+    visits = Template((SQL_DIR / "counted_visits.sql").read_text()).substitute(subs)
+    subs["counted_visits"] = "(\n" + visits + "\n)"
     return Template((SQL_DIR / f"{name}.sql").read_text()).substitute(subs)
+
+
+def summary_history_sql(run_dates, params: ReportParams | None = None) -> str:
+    """The branch summary of each run date, stacked with a run_date column."""
+    p = params or ReportParams()
+    parts = [f"SELECT DATE '{r.isoformat()}' AS run_date, s.* FROM (\n"
+             + reference_sql("branch_summary", p.with_(as_of=r)) + "\n) s" for r in run_dates]
+    return "\nUNION ALL\n".join(parts)
+
+
+def archive_sql(run_dates, params: ReportParams | None = None) -> str:
+    """The summary archive after full runs on ``run_dates``."""
+    return ("SELECT run_date, branch_id, is_total, series, week_start, active_users FROM (\n"
+            + summary_history_sql(run_dates, params) + "\n)")
