@@ -106,6 +106,7 @@ class SourceTables:
     """
 
     frames: dict[str, DataFrame]
+    row_counts: dict[str, int] = field(default_factory=dict)
     _dims: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -126,9 +127,12 @@ class SourceTables:
         names = [n for n in self.frames if n in DIMENSION_ROW_BOUNDS and n not in self._dims]
         if not names:
             return
-        tagged = reduce(DataFrame.unionByName,
-                        [self.frames[n].select(F.lit(n).alias("table")) for n in names])
-        found = dict(tagged.groupBy("table").count().collect())
+        missing = [n for n in names if n not in self.row_counts]
+        if missing:
+            tagged = reduce(DataFrame.unionByName,
+                            [self.frames[n].select(F.lit(n).alias("table")) for n in missing])
+            self.row_counts.update(dict(tagged.groupBy("table").count().collect()))
+        found = self.row_counts
         for n in names:
             small = found.get(n, 0) <= DIMENSION_ROW_BOUNDS[n]
             self._dims[n] = F.broadcast(self.frames[n]) if small else self.frames[n]
@@ -140,7 +144,8 @@ class SourceTables:
     def replace(self, **frames: DataFrame) -> "SourceTables":
         merged = dict(self.frames)
         merged.update(frames)
-        return SourceTables(merged)
+        kept = {n: c for n, c in self.row_counts.items() if n not in frames}
+        return SourceTables(merged, kept)
 
     @property
     def spark(self) -> SparkSession:
@@ -151,6 +156,12 @@ def load_sources(spark: SparkSession, base: str, tables: tuple[str, ...] = ALL_S
     """Read and validate the named source tables stored as Parquet under
     ``base``.  Footers are read concurrently; a mismatch in any table stops
     the load."""
-    with ThreadPoolExecutor(max_workers=min(len(tables), 8) or 1) as pool:
-        frames = list(pool.map(lambda t: read_parquet_table(spark, base, t), tables))
-    return SourceTables(dict(zip(tables, frames)))
+    def load(table: str):
+        df = read_parquet_table(spark, base, table)
+        # dimensions are counted while the other footers are read
+        return df, (df.count() if table in DIMENSION_ROW_BOUNDS else None)
+
+    with ThreadPoolExecutor(max_workers=min(len(tables), 10) or 1) as pool:
+        loaded = list(pool.map(load, tables))
+    counts = {t: n for t, (_, n) in zip(tables, loaded) if n is not None}
+    return SourceTables({t: df for t, (df, _) in zip(tables, loaded)}, counts)
