@@ -7,7 +7,7 @@ are only needed when several days fall into one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.operators.roles import staff_flag
@@ -168,3 +168,47 @@ def approx_lesson_quantiles(activity: DataFrame, accuracy: int = 10000) -> DataF
               F.percentile_approx("lesson_no", [0.5, 0.9], accuracy).alias("q")))
     return q.select("track", "rows", F.col("q")[0].cast("int").alias("median_lesson"),
                     F.col("q")[1].cast("int").alias("p90_lesson"))
+
+
+def weekly_retention(activity: DataFrame, params: ReportParams) -> DataFrame:
+    """Per branch and reporting week except the last: learners active that
+    week, how many of them are active again the next week, and the share.
+
+    Each learner's active weeks form a bounded set; every week of the set is
+    checked for its successor in the same set, so no self-join is needed."""
+    weeks = report_weeks(params)
+    w = _active_week_indexes(activity, params)
+    pairs = w.select("branch_id", F.explode("weeks").alias("idx"), "weeks").select(
+        "branch_id", "idx", F.array_contains("weeks", F.col("idx") + 1).cast("int").alias("again"))
+    starts = weeks_array(weeks)
+    counts = (pairs.where(F.col("idx") < len(weeks) - 1)
+              .groupBy("branch_id", "idx")
+              .agg(F.count("*").alias("active_users"), F.sum("again").alias("retained_users"))
+              .select("branch_id", F.element_at(starts, F.col("idx") + 1).alias("week_start"),
+                      "active_users", "retained_users"))
+    branches = activity.select("branch_id").distinct().select(
+        "branch_id", F.lit(None).cast("date").alias("week_start"),
+        F.lit(None).cast("long").alias("active_users"), F.lit(None).cast("long").alias("retained_users"))
+    filled = fill_weeks(counts.unionByName(branches), ["branch_id"],
+                        {"active_users": 0, "retained_users": 0}, params)
+    rate = F.when(F.col("active_users") > 0, F.col("retained_users") / F.col("active_users"))
+    return (filled.where(F.col("week_start") < F.lit(weeks[-1]) if weeks else F.lit(False))
+            .select("branch_id", "week_start", F.col("active_users").cast("bigint"),
+                    F.col("retained_users").cast("bigint"), rate.cast("double").alias("retention_rate")))
+
+
+def lesson_reach_funnel(activity: DataFrame) -> DataFrame:
+    """Per track and lesson number from 1 to the highest reached, the
+    learners whose highest lesson in the track is at least that number.
+
+    Built from the (small) distribution of highest lessons: each track's
+    lesson numbers are generated and the suffix sum taken over them."""
+    dist = track_progress_distribution(activity)
+    tops = dist.groupBy("track").agg(F.max("reached").alias("top"))
+    grid = tops.select("track", F.explode(F.sequence(F.lit(1), F.col("top"))).alias("lesson"))
+    joined = grid.join(dist.withColumnRenamed("reached", "lesson"), ["track", "lesson"], "left")
+    # at most one row per lesson number of a track
+    suffix = F.sum(F.coalesce(F.col("learners"), F.lit(0))).over(
+        Window.partitionBy("track").orderBy(F.col("lesson").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.select("track", F.col("lesson").cast("int"), suffix.cast("bigint").alias("learners"))

@@ -234,3 +234,14 @@ def directory_consistency(spark: SparkSession, source_dir: str, params: ReportPa
     """Directory entries and branches that disagree."""
     src = _sources(spark, source_dir, ("branch_directory", "branch"))
     return dir_ops.directory_consistency(src["branch_directory"], src["branch"])
+
+
+def weekly_retention(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Learners active in a week who come back the next week, per branch."""
+    p = _p(params)
+    return eng_ops.weekly_retention(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def lesson_reach_funnel(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Learners per track who reached at least each lesson number."""
+    return eng_ops.lesson_reach_funnel(activity_table(spark, source_dir, params, with_roles=False))
