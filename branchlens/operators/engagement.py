@@ -7,6 +7,8 @@ are only needed when several days fall into one group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -212,3 +214,67 @@ def lesson_reach_funnel(activity: DataFrame) -> DataFrame:
         Window.partitionBy("track").orderBy(F.col("lesson").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.select("track", F.col("lesson").cast("int"), suffix.cast("bigint").alias("learners"))
+
+
+# English day names in Spark's day-of-week order (1 = Sunday).
+DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
+def _weekday_counts_in_range(params: ReportParams) -> list[int]:
+    """How many dates of each weekday (Sunday first) the range holds."""
+    counts = [0] * 7
+    first = params.range_start
+    for offset in range((params.as_of - first).days + 1):
+        day = first + dt.timedelta(days=offset)
+        counts[(day.isoweekday() % 7)] += 1
+    return counts
+
+
+def branch_activity_by_weekday(activity: DataFrame, params: ReportParams) -> DataFrame:
+    """Per branch and day of the week (1 = Sunday .. 7 = Saturday), over the
+    whole range: distinct learners active on that weekday, learner-days, the
+    number of such dates in the range and the average learners per date.
+    Every branch with activity gets all seven days.
+
+    Learner-days are first reduced per (branch, weekday, learner), so a
+    large branch is spread over many tasks by learner; the per-branch grid
+    holds at most seven entries."""
+    per_user = (activity.groupBy("branch_id", F.dayofweek("lesson_date").alias("day_of_week"), "user_id")
+                .agg(F.count("*").alias("days")))
+    counts = (per_user.groupBy("branch_id", "day_of_week")
+              .agg(F.count("*").alias("active_users"), F.sum("days").alias("learner_days")))
+    by_day = (counts.groupBy("branch_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct(
+                  "day_of_week", F.struct("active_users", "learner_days")))).alias("_m")))
+    in_range = _weekday_counts_in_range(params)
+    cells = F.transform(F.array(*[F.lit(d) for d in range(1, 8)]),
+                        lambda d: F.struct(d.alias("day_of_week"),
+                                           F.try_element_at(F.col("_m"), d).alias("_v")))
+    out = by_day.select("branch_id", F.explode(cells).alias("_c"))
+    day = F.col("_c.day_of_week")
+    dates = F.element_at(F.array(*[F.lit(n) for n in in_range]), day)
+    learner_days = F.coalesce(F.col("_c._v.learner_days"), F.lit(0)).cast("bigint")
+    return out.select(
+        "branch_id", day.cast("int").alias("day_of_week"),
+        F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), day).alias("day_name"),
+        F.coalesce(F.col("_c._v.active_users"), F.lit(0)).cast("bigint").alias("active_users"),
+        learner_days.alias("learner_days"),
+        dates.cast("int").alias("days_in_range"),
+        F.when(dates > 0, learner_days / dates).cast("double").alias("avg_daily_users"))
+
+
+def track_switchers(activity: DataFrame) -> DataFrame:
+    """Learners whose activity in the range spans more than one named track,
+    per branch, with the tracks in the order first studied (ties by name).
+
+    Learner-days are reduced to one row per (learner, track) before the
+    learner's tracks are gathered, so each gathered list is bounded by the
+    number of track names."""
+    firsts = (activity.where(F.col("track").isNotNull())
+              .groupBy("branch_id", "user_id", "track")
+              .agg(F.min("lesson_date").alias("first_day")))
+    per_user = (firsts.groupBy("branch_id", "user_id")
+                .agg(F.array_sort(F.collect_list(F.struct("first_day", "track"))).alias("_t")))
+    return (per_user.where(F.size("_t") > 1)
+            .select("branch_id", "user_id", F.size("_t").cast("int").alias("n_tracks"),
+                    F.transform("_t", lambda t: t["track"]).alias("tracks")))

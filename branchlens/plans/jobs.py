@@ -245,3 +245,15 @@ def weekly_retention(spark: SparkSession, source_dir: str, params: ReportParams
 def lesson_reach_funnel(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
     """Learners per track who reached at least each lesson number."""
     return eng_ops.lesson_reach_funnel(activity_table(spark, source_dir, params, with_roles=False))
+
+
+def branch_activity_by_weekday(spark: SparkSession, source_dir: str,
+                               params: ReportParams | None = None) -> DataFrame:
+    """Active learners per branch and day of the week over the range."""
+    p = _p(params)
+    return eng_ops.branch_activity_by_weekday(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def track_switchers(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Learners who studied more than one track, per branch, tracks in order."""
+    return eng_ops.track_switchers(activity_table(spark, source_dir, params, with_roles=False))

@@ -114,3 +114,35 @@ def test_directory_rules(spark):
     assert {r.branch_id for r in act.collect()} == {10, 11, 12}
     override = delivery_manifest(entries, act, PARAMS.with_(recipient="me@example.org")).collect()
     assert override[0].recipient == "me@example.org"
+
+
+def test_track_switchers_order_and_ties(spark):
+    from branchlens.operators.engagement import track_switchers
+    visits = [
+        # learner 1: Web first, then Python and Data on the same later day (tie broken by name)
+        (1, 2, lesson(3), noon("2024-02-01")),
+        (1, 1, lesson(5), noon("2024-02-08")),
+        (1, 3, lesson(4), noon("2024-02-09")),
+        (1, 3, lesson(4), noon("2024-02-09")),
+        # learner 2: one track only, on several days
+        (2, 1, lesson(1), noon("2024-02-01")),
+        (2, 1, lesson(2), noon("2024-02-02")),
+    ]
+    src = sources(spark, visits, users=[user(1), user(2)])
+    act = build_activity(src, PARAMS, with_roles=False)
+    rows = track_switchers(act).collect()
+    assert [(r.user_id, r.n_tracks, r.tracks) for r in rows] == [(1, 3, ["Web", "Python", "Data"])]
+
+
+def test_weekday_grid_is_dense(spark):
+    from branchlens.operators.engagement import branch_activity_by_weekday
+    # 2024-02-01 is a Thursday (day 5); two learners, one of them on two Thursdays
+    visits = [(1, 1, lesson(1), noon("2024-02-01")), (1, 1, lesson(2), noon("2024-02-08")),
+              (2, 2, lesson(1), noon("2024-02-01"))]
+    src = sources(spark, visits, users=[user(1), user(2)])
+    act = build_activity(src, PARAMS, with_roles=False)
+    rows = {r.day_of_week: r for r in branch_activity_by_weekday(act, PARAMS).collect()}
+    assert sorted(rows) == list(range(1, 8))
+    assert (rows[5].day_name, rows[5].active_users, rows[5].learner_days) == ("Thursday", 2, 3)
+    assert all(rows[d].active_users == 0 and rows[d].avg_daily_users == 0.0 for d in (1, 2, 3, 4, 6, 7))
+    assert sum(r.days_in_range for r in rows.values()) == (PARAMS.as_of - PARAMS.range_start).days + 1
