@@ -65,3 +65,53 @@ def test_weekly_and_daily_survive_a_restart(spark, sf001):
     duck = duck_views(sf001)
     assert_same_rows(weekly, duck, reference_sql("streaming_weekly_active", params))
     assert_same_rows(daily, duck, reference_sql("streaming_daily_activity", params))
+
+
+def _write_visit_files(spark, folder, batches):
+    from branchlens.sources.schemas import SOURCE_SCHEMAS
+    parts = []
+    for i, rows in enumerate(batches):
+        path = os.path.join(folder, f"part{i}")
+        spark.createDataFrame(rows, SOURCE_SCHEMAS["lessons_followup"]).coalesce(1).write.parquet(path)
+        parts.append(path)
+    return parts
+
+
+def test_lateness_bound_drops_only_older_visits(spark):
+    from builders import BRANCH_TYPES, LESSONS, ROLES, TRACK_NAMES, TRACKS, lesson, make_sources, noon
+    src = make_sources(spark, branch=[(10, "Harbor", 2, 1)], branch_types=BRANCH_TYPES,
+                       track_name=TRACK_NAMES, tracks=TRACKS, lessons_mapping=LESSONS, mdl_role=ROLES,
+                       users_new=[(u, "ann", "lee", "x@example.org", noon("2023-01-01"), 10) for u in (1, 2, 3)])
+    params = ReportParams(as_of="2024-04-24")
+    batches = [
+        [(1, 1, lesson(5), noon("2024-04-10"))],                      # newest week starts 2024-04-07
+        [(2, 1, lesson(3), noon("2024-04-03")),                       # week of 2024-03-31: within 14 days
+         (3, 2, lesson(2), noon("2024-02-01"))],                      # week of 2024-01-28: beyond the bound
+    ]
+    scratch = tempfile.mkdtemp(prefix="stream-late-")
+    parts = _write_visit_files(spark, os.path.join(scratch, "parts"), batches)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    _stage(parts, 1, inbox)
+    run_weekly_active(spark, inbox, src, params, os.path.join(scratch, "w"), lateness="14 days")
+    run_daily_activity(spark, inbox, src, params, os.path.join(scratch, "d"), lateness="14 days")
+    _stage(parts, 2, inbox)
+    weekly = run_weekly_active(spark, inbox, src, params, os.path.join(scratch, "w"), lateness="14 days")
+    daily = run_daily_activity(spark, inbox, src, params, os.path.join(scratch, "d"), lateness="14 days")
+    assert sorted((str(r.week_start), r.active_users) for r in weekly.collect()) == [
+        ("2024-03-31", 1), ("2024-04-07", 1)]
+    assert sorted((r.user_id, str(r.lesson_date), r.lesson_no) for r in daily.collect()) == [
+        (1, "2024-04-10", 5), (2, "2024-04-03", 3)]
+
+
+def test_wide_lateness_bound_changes_nothing(spark, sf001):
+    src = load_sources(spark, sf001, STATIC_TABLES)
+    params = ReportParams()
+    scratch = tempfile.mkdtemp(prefix="stream-wide-")
+    parts = _parts(spark, sf001, os.path.join(scratch, "parts"))
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    _stage(parts, 3, inbox)
+    weekly = run_weekly_active(spark, inbox, src, params, os.path.join(scratch, "w"),
+                               max_files_per_trigger=1, lateness="100000 days")
+    assert_same_rows(weekly, duck_views(sf001), reference_sql("streaming_weekly_active", params))
