@@ -278,3 +278,67 @@ def track_switchers(activity: DataFrame) -> DataFrame:
     return (per_user.where(F.size("_t") > 1)
             .select("branch_id", "user_id", F.size("_t").cast("int").alias("n_tracks"),
                     F.transform("_t", lambda t: t["track"]).alias("tracks")))
+
+
+def lesson_pace(activity: DataFrame, params: ReportParams) -> DataFrame:
+    """Per learner and track: the first and last reporting week with
+    activity, the highest lesson in each, weeks active, and the lessons
+    gained per week between them (NULL when both are the same week), to
+    spot learners who stall.  Lead-in days and rows without a track are out.
+
+    One aggregation per (branch, learner, track): the smallest
+    (week, -lesson) pair gives the first week with its highest lesson, the
+    largest (week, lesson) pair the last week with its highest lesson, and
+    the set of weeks is bounded by the number of reporting weeks."""
+    act = with_weeks(activity.where(F.col("track").isNotNull())
+                     .select("branch_id", "user_id", "track", "lesson_date", "lesson_no"), params)
+    ends = (act.where(F.col("week_start").isNotNull())
+            .groupBy("branch_id", "user_id", "track")
+            .agg(F.min(F.struct("week_start", (-F.col("lesson_no")).alias("neg"))).alias("_f"),
+                 F.max(F.struct("week_start", F.col("lesson_no").alias("top"))).alias("_l"),
+                 F.size(F.collect_set("week_start")).alias("active_weeks")))
+    gap = F.datediff(F.col("_l.week_start"), F.col("_f.week_start")) / 7
+    gained = F.col("_l.top") + F.col("_f.neg")
+    return ends.select(
+        "branch_id", "user_id", "track",
+        F.col("_f.week_start").alias("first_week"), F.col("_l.week_start").alias("last_week"),
+        F.col("active_weeks").cast("int"),
+        (-F.col("_f.neg")).cast("int").alias("first_lesson"), F.col("_l.top").cast("int").alias("last_lesson"),
+        gap.cast("int").alias("weeks_between"),
+        F.when(gap > 0, gained / gap).cast("double").alias("lessons_per_week"))
+
+
+def branch_type_track_mix(activity: DataFrame, branch_types: DataFrame, params: ReportParams) -> DataFrame:
+    """Per branch type, reporting week and track: learners active in the
+    track, learners active in the branch type, and the share.  A learner
+    counted under several tracks in one week counts in each, so shares can
+    add up to more than 1.  Every track seen in a branch type (lead-in days
+    included) gets every week.
+
+    ``branch_types`` maps ``branch_id`` to ``branch_type_name``.  Both counts
+    come from one grouping-sets aggregation; distinct learners are reduced
+    per (group, learner) before the group totals, so a branch type holding
+    most learners is spread over many tasks."""
+    act = with_weeks(activity.select("branch_id", "user_id", "lesson_date", "track")
+                     .join(branch_types, "branch_id", "left"), params)
+    agg = (act.groupingSets([["branch_type_name", "week_start"], ["branch_type_name", "week_start", "track"]],
+                            "branch_type_name", "week_start", "track")
+           .agg(F.count_distinct("user_id").alias("active_users"), F.grouping("track").alias("gt")))
+    totals = fill_weeks(agg.where(F.col("gt") == 1)
+                        .select("branch_type_name", "week_start",
+                                F.col("active_users").alias("type_active_users")),
+                        ["branch_type_name"], {"type_active_users": 0}, params)
+    per_track = fill_weeks(agg.where((F.col("gt") == 0) & F.col("track").isNotNull())
+                           .select("branch_type_name", "track", "week_start", "active_users"),
+                           ["branch_type_name", "track"], {"active_users": 0}, params)
+    t = totals.alias("t")
+    p = per_track.alias("p")
+    joined = p.join(t, F.col("p.branch_type_name").eqNullSafe(F.col("t.branch_type_name"))
+                    & (F.col("p.week_start") == F.col("t.week_start")), "inner")
+    share = F.when(F.col("t.type_active_users") > 0,
+                   F.col("p.active_users") / F.col("t.type_active_users"))
+    return joined.select(F.col("p.branch_type_name").alias("branch_type_name"),
+                         F.col("p.week_start").alias("week_start"), F.col("p.track").alias("track"),
+                         F.col("p.active_users").cast("bigint").alias("active_users"),
+                         F.col("t.type_active_users").cast("bigint").alias("type_active_users"),
+                         share.cast("double").alias("share"))

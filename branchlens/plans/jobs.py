@@ -257,3 +257,17 @@ def branch_activity_by_weekday(spark: SparkSession, source_dir: str,
 def track_switchers(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
     """Learners who studied more than one track, per branch, tracks in order."""
     return eng_ops.track_switchers(activity_table(spark, source_dir, params, with_roles=False))
+
+
+def lesson_pace(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Lessons gained per week by each learner and track."""
+    p = _p(params)
+    return eng_ops.lesson_pace(activity_table(spark, source_dir, p, with_roles=False), p)
+
+
+def branch_type_track_mix(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Share of each branch type's weekly active learners in each track."""
+    p = _p(params)
+    src = _sources(spark, source_dir, VISIT_TABLES)
+    act = act_ops.build_activity(src, p, with_roles=False)
+    return eng_ops.branch_type_track_mix(act, act_ops.branch_type_names(src, p), p)

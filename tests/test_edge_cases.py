@@ -146,3 +146,56 @@ def test_weekday_grid_is_dense(spark):
     assert (rows[5].day_name, rows[5].active_users, rows[5].learner_days) == ("Thursday", 2, 3)
     assert all(rows[d].active_users == 0 and rows[d].avg_daily_users == 0.0 for d in (1, 2, 3, 4, 6, 7))
     assert sum(r.days_in_range for r in rows.values()) == (PARAMS.as_of - PARAMS.range_start).days + 1
+
+
+def test_lesson_pace_first_and_last_week(spark):
+    from branchlens.operators.engagement import lesson_pace
+    visits = [
+        # learner 1, Python: lead-in day (2024-01-12, before the first Sunday) is left out;
+        # week of 2024-01-14 tops at lesson 4, week of 2024-02-04 tops at lesson 10
+        (1, 1, lesson(30), noon("2024-01-12")),
+        (1, 1, lesson(2), noon("2024-01-15")),
+        (1, 1, lesson(4), noon("2024-01-16")),
+        (1, 1, lesson(7), noon("2024-01-22")),
+        (1, 1, lesson(10), noon("2024-02-05")),
+        (1, 1, lesson(6), noon("2024-02-06")),
+        # learner 2: a single active week, so no pace
+        (2, 2, lesson(3), noon("2024-03-05")),
+        (2, 2, lesson(5), noon("2024-03-06")),
+    ]
+    src = sources(spark, visits, users=[user(1), user(2)])
+    act = build_activity(src, PARAMS, with_roles=False)
+    rows = {(r.user_id, r.track): r for r in lesson_pace(act, PARAMS).collect()}
+    assert sorted(rows) == [(1, "Python"), (2, "Web")]
+    one = rows[(1, "Python")]
+    assert (str(one.first_week), str(one.last_week), one.active_weeks) == ("2024-01-14", "2024-02-04", 3)
+    assert (one.first_lesson, one.last_lesson, one.weeks_between) == (4, 10, 3)
+    assert one.lessons_per_week == 2.0
+    two = rows[(2, "Web")]
+    assert (two.first_lesson, two.last_lesson, two.weeks_between, two.lessons_per_week) == (5, 5, 0, None)
+
+
+def test_branch_type_track_mix_shares(spark):
+    from branchlens.operators.activity import branch_type_names
+    from branchlens.operators.engagement import branch_type_track_mix
+    from branchlens.operators.weeks import report_weeks
+    branches = [(10, "Harbor", 2, 1), (11, "Hill", 2, 1)]
+    visits = [
+        # week of 2024-02-04: learners 1 and 2 in Python, learner 2 also in Web on another day
+        (1, 1, lesson(1), noon("2024-02-05")),
+        (2, 1, lesson(1), noon("2024-02-05")),
+        (2, 2, lesson(1), noon("2024-02-06")),
+        # learner 3 of the second branch, Data, only on a lead-in day
+        (3, 3, lesson(1), noon("2024-01-11")),
+    ]
+    src = sources(spark, visits, users=[user(1), user(2), user(3, branch=11)], branches=branches)
+    act = build_activity(src, PARAMS, with_roles=False)
+    rows = branch_type_track_mix(act, branch_type_names(src, PARAMS), PARAMS).collect()
+    weeks = report_weeks(PARAMS)
+    assert len(rows) == 3 * len(weeks)
+    got = {(r.track, str(r.week_start)): (r.active_users, r.type_active_users, r.share) for r in rows}
+    assert got[("Python", "2024-02-04")] == (2, 2, 1.0)
+    assert got[("Web", "2024-02-04")] == (1, 2, 0.5)
+    assert got[("Data", "2024-02-04")] == (0, 2, 0.0)
+    assert got[("Python", "2024-01-14")] == (0, 0, None)
+    assert {r.branch_type_name for r in rows} == {"city"}
