@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.functions.dates import epoch_bounds, epoch_to_date
+from branchlens.operators.ranking import index_within
 from branchlens.operators.roles import highest_role
 from branchlens.params import ReportParams
 from branchlens.sources.tables import SourceTables
@@ -76,11 +77,15 @@ def ranked_tracks(src: SourceTables, params: ReportParams) -> DataFrame:
     names = src.dim("track_name").select(F.col("id").alias("track_name_id"),
                                          F.col("track_name").alias("track"))
     ranked = tracks.join(names, "track_name_id", "left")
-    # one task over the size-checked dimension
-    order = Window.orderBy(F.col("track").asc_nulls_last(), F.col("track_id").asc())
-    ranked = ranked.select("track_id", "track",
-                           (F.row_number().over(order) - 1).cast("long").alias("track_order"))
-    return F.broadcast(ranked) if src.is_small("tracks") else ranked
+    if src.is_small("tracks"):
+        # one task over the size-checked dimension
+        order = Window.orderBy(F.col("track").asc_nulls_last(), F.col("track_id").asc())
+        return F.broadcast(ranked.select("track_id", "track",
+                                         (F.row_number().over(order) - 1).cast("long").alias("track_order")))
+    # beyond the bound: range-partitioned positions, named tracks first
+    numbered = index_within(ranked.select("track_id", "track", F.col("track").isNull().alias("_unnamed")),
+                            [], ["_unnamed", "track", "track_id"], "track_order")
+    return numbered.select("track_id", "track", F.col("track_order").cast("long"))
 
 
 # A visit's rank: lesson number in the high 32 bits, the reversed track

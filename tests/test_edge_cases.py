@@ -199,3 +199,20 @@ def test_branch_type_track_mix_shares(spark):
     assert got[("Data", "2024-02-04")] == (0, 2, 0.0)
     assert got[("Python", "2024-01-14")] == (0, 0, None)
     assert {r.branch_type_name for r in rows} == {"city"}
+
+
+def test_track_order_same_with_and_without_size_check(spark):
+    from branchlens.operators.activity import ranked_tracks
+    from branchlens.sources.schemas import DIMENSION_ROW_BOUNDS
+    from branchlens.sources.tables import SourceTables
+    # track 4 has no name row; track 5 shares the name of track 1
+    tracks = TRACKS + [(4, 99, 1, 1), (5, 1, 1, 1)]
+    frames = make_sources(spark, tracks=tracks, track_name=TRACK_NAMES).frames
+    # the same rows, once within the size bound and once stated as beyond it
+    small = SourceTables(frames, {"tracks": len(tracks), "track_name": len(TRACK_NAMES)})
+    large = SourceTables(frames, {"tracks": DIMENSION_ROW_BOUNDS["tracks"] + 1,
+                                  "track_name": DIMENSION_ROW_BOUNDS["track_name"] + 1})
+    assert small.is_small("tracks") and not large.is_small("tracks")
+    want = [(3, "Data", 0), (1, "Python", 1), (5, "Python", 2), (2, "Web", 3), (4, None, 4)]
+    for df in (ranked_tracks(small, PARAMS), ranked_tracks(large, PARAMS)):
+        assert sorted(((r.track_id, r.track, r.track_order) for r in df.collect()), key=lambda t: t[2]) == want
