@@ -106,7 +106,9 @@ def _branch_bound(src: SourceTables) -> int | None:
 def weekly_trend(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
     """Least-squares trend of each branch's weekly total, ranked by slope."""
     p = _p(params)
-    return trend_ops.weekly_trend(branch_summary(spark, source_dir, p), p)
+    src = _sources(spark, source_dir, VISIT_TABLES)
+    summary = sum_ops.branch_summary(act_ops.build_activity(src, p, with_roles=False), p)
+    return trend_ops.weekly_trend(summary, p, max_branches=_branch_bound(src))
 
 
 def chart_series(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
