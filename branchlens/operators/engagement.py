@@ -122,15 +122,22 @@ def network_track_weekly(activity: DataFrame, params: ReportParams) -> DataFrame
 
 def weekly_active_rollup(activity: DataFrame, branch_types: DataFrame, params: ReportParams) -> DataFrame:
     """Weekly distinct active learners for the network, each branch type and
-    each branch, in one table (grouping sets; totals are distinct counts).
-
-    ``branch_types`` maps ``branch_id`` to ``branch_type_name``."""
-    act = with_weeks(activity.select("branch_id", "user_id", "lesson_date")
-                     .join(branch_types, "branch_id", "left"), params)
-    agg = (act.groupingSets([["week_start"], ["branch_type_name", "week_start"],
-                             ["branch_id", "week_start"]],
-                            "week_start", "branch_type_name", "branch_id")
-           .agg(F.count_distinct("user_id").alias("active_users"),
+    each branch, in one table.
+
+    ``branch_types`` maps ``branch_id`` to ``branch_type_name``.  A learner
+    belongs to one branch (the activity takes the branch from the learner's
+    row), so distinct learners of a branch type or of the network are the
+    sum of those of its branches: the activity is reduced once to distinct
+    learners per branch and week, and only that small table meets the
+    branch types and the grouping sets."""
+    act = with_weeks(activity.select("branch_id", "user_id", "lesson_date"), params)
+    per_branch = (act.groupBy("branch_id", "week_start")
+                  .agg(F.count_distinct("user_id").alias("n"))
+                  .join(branch_types, "branch_id", "left"))
+    agg = (per_branch.groupingSets([["week_start"], ["branch_type_name", "week_start"],
+                                    ["branch_id", "week_start"]],
+                                   "week_start", "branch_type_name", "branch_id")
+           .agg(F.sum("n").alias("active_users"),
                 F.grouping("branch_type_name").alias("gt"), F.grouping("branch_id").alias("gb")))
     level = (F.when((F.col("gt") == 1) & (F.col("gb") == 1), "network")
              .when(F.col("gb") == 1, "branch_type").otherwise("branch"))
@@ -315,21 +322,23 @@ def branch_type_track_mix(activity: DataFrame, branch_types: DataFrame, params:
     add up to more than 1.  Every track seen in a branch type (lead-in days
     included) gets every week.
 
-    ``branch_types`` maps ``branch_id`` to ``branch_type_name``.  Both counts
-    come from one grouping-sets aggregation; distinct learners are reduced
-    per (group, learner) before the group totals, so a branch type holding
-    most learners is spread over many tasks."""
-    act = with_weeks(activity.select("branch_id", "user_id", "lesson_date", "track")
-                     .join(branch_types, "branch_id", "left"), params)
-    agg = (act.groupingSets([["branch_type_name", "week_start"], ["branch_type_name", "week_start", "track"]],
-                            "branch_type_name", "week_start", "track")
-           .agg(F.count_distinct("user_id").alias("active_users"), F.grouping("track").alias("gt")))
-    totals = fill_weeks(agg.where(F.col("gt") == 1)
-                        .select("branch_type_name", "week_start",
-                                F.col("active_users").alias("type_active_users")),
+    ``branch_types`` maps ``branch_id`` to ``branch_type_name``.  A learner
+    belongs to one branch, so the counts of a branch type are sums over its
+    branches: the activity is reduced once (grouping sets per branch and
+    week, with and without the track), and only that small table meets the
+    branch types."""
+    act = with_weeks(activity.select("branch_id", "user_id", "lesson_date", "track"), params)
+    per_branch = (act.groupingSets([["branch_id", "week_start"], ["branch_id", "week_start", "track"]],
+                                   "branch_id", "week_start", "track")
+                  .agg(F.count_distinct("user_id").alias("n"), F.grouping("track").alias("gt"))
+                  .join(branch_types, "branch_id", "left"))
+    totals = fill_weeks(per_branch.where(F.col("gt") == 1)
+                        .groupBy("branch_type_name", "week_start")
+                        .agg(F.sum("n").alias("type_active_users")),
                         ["branch_type_name"], {"type_active_users": 0}, params)
-    per_track = fill_weeks(agg.where((F.col("gt") == 0) & F.col("track").isNotNull())
-                           .select("branch_type_name", "track", "week_start", "active_users"),
+    per_track = fill_weeks(per_branch.where((F.col("gt") == 0) & F.col("track").isNotNull())
+                           .groupBy("branch_type_name", "track", "week_start")
+                           .agg(F.sum("n").alias("active_users")),
                            ["branch_type_name", "track"], {"active_users": 0}, params)
     t = totals.alias("t")
     p = per_track.alias("p")
