@@ -40,39 +40,64 @@ def summary_history(activity: DataFrame, runs: list[dt.date], n_weeks: int) -> D
     covers all their ranges.
 
     A day's chosen visit does not depend on the run date, so the activity is
-    built once; each row is then repeated for the runs whose range holds it
-    (at most ``n_weeks + 1`` runs), and the summary is computed with the run
-    date as one more grouping key."""
+    built once.  A run counts each of its reporting weeks up to the end of
+    the week or up to the run date, whichever comes first, so the count of a
+    whole week is shared by every run after it.  Each learner-day is
+    therefore repeated once per distinct last day ("cut") its week is
+    counted to: the week's end, if some later run reports the week, plus
+    each run date inside the week from the day on.  Distinct learners are
+    counted per (branch, series, week, cut) and only that small table is
+    spread over the runs.  Lead-in days, which only make a series appear in
+    a run, are reduced to one row per (run, branch, track)."""
     if not runs:
         raise ValueError("no run dates")
-    runs_col = F.array(*[F.lit(r) for r in runs])
+    runs_col = F.array(*[F.lit(r) for r in sorted(set(runs))])
     span = 7 * n_weeks
-    act = (activity.select("branch_id", "user_id", "track", "lesson_date")
-           .withColumn("run_date", F.explode(F.filter(
-               runs_col, lambda r: (F.col("lesson_date") >= F.date_sub(r, span))
-               & (F.col("lesson_date") <= r)))))
-    first_week = F.next_day(F.date_sub(F.date_sub("run_date", span), 1), "Sun")
-    act = act.withColumn("week_start", F.when(F.col("lesson_date") >= first_week,
-                                              week_start_of("lesson_date")))
-    agg = (act.groupingSets([["run_date", "branch_id", "week_start", "track"],
-                             ["run_date", "branch_id", "week_start"]],
-                            "run_date", "branch_id", "week_start", "track")
+    act = activity.select("branch_id", "user_id", "track", "lesson_date",
+                          week_start_of("lesson_date").alias("week"))
+    d, w = F.col("lesson_date"), F.col("week")
+    week_end = F.date_add(w, 6)
+
+    def reports(r: Column) -> Column:
+        # run r reports week w when w is one of the Sundays of its range
+        return (w <= r) & (F.date_sub(r, span) <= w)
+
+    whole = F.when(F.exists(runs_col, lambda r: (r >= week_end) & reports(r)), F.array(week_end))
+    inside = F.filter(runs_col, lambda r: (r >= d) & (r < week_end) & reports(r))
+    cuts = F.concat(F.coalesce(whole, F.array().cast("array<date>")), inside)
+    cells = act.select("branch_id", "user_id", "track", "week", F.explode(cuts).alias("cut"))
+    agg = (cells.groupingSets([["branch_id", "week", "cut", "track"], ["branch_id", "week", "cut"]],
+                              "branch_id", "week", "cut", "track")
            .agg(F.count_distinct("user_id").alias("active_users"), F.grouping("track").alias("g")))
     is_total = F.col("g") == 1
-    counts = (agg.select("run_date", "branch_id", is_total.alias("is_total"),
-                         F.when(is_total, F.lit(TOTAL_SERIES)).otherwise(F.col("track")).alias("series"),
-                         "week_start", "active_users")
-              .where(F.col("series").isNotNull()))
+    series = F.when(is_total, F.lit(TOTAL_SERIES)).otherwise(F.col("track"))
+    # the runs that read each cell: every reporting run after a whole week,
+    # or the one run whose date is the cut
+    later = F.filter(runs_col, lambda r: (r >= F.col("cut")) & (F.date_sub(r, span) <= F.col("week")))
+    readers = F.when(F.col("cut") == F.date_add("week", 6), later).otherwise(F.array(F.col("cut")))
+    counts = agg.select(F.explode(readers).alias("run_date"), "branch_id", is_total.alias("is_total"),
+                        series.alias("series"), F.col("week").alias("week_start"), "active_users")
+
+    # lead-in days of run r: in its range, but before its first Sunday
+    lead = F.filter(runs_col, lambda r: (d >= F.date_sub(r, span)) & (w < F.date_sub(r, span)))
+    lead_in = act.select(F.explode(lead).alias("run_date"), "branch_id", "track").distinct()
+    seen = lead_in.select("run_date", "branch_id", F.explode(F.array(
+        F.struct(F.lit(True).alias("is_total"), F.lit(TOTAL_SERIES).alias("series")),
+        F.struct(F.lit(False).alias("is_total"), F.col("track").alias("series")))).alias("_s"))
+    seen = seen.select("run_date", "branch_id", "_s.is_total", "_s.series",
+                       F.lit(None).cast("date").alias("week_start"), F.lit(None).cast("long").alias("active_users"))
+
     keys = ["run_date", "branch_id", "is_total", "series"]
-    by_week = (counts.groupBy(*keys)
+    by_week = (counts.unionByName(seen).where(F.col("series").isNotNull())
+               .groupBy(*keys)
                .agg(F.map_from_entries(F.collect_list(F.when(
                    F.col("week_start").isNotNull(),
                    F.struct("week_start", "active_users")))).alias("_m")))
-    cells = F.transform(_run_weeks(F.col("run_date"), n_weeks),
-                        lambda w: F.struct(w.alias("week_start"),
-                                           F.coalesce(F.try_element_at(F.col("_m"), w),
+    grid = F.transform(_run_weeks(F.col("run_date"), n_weeks),
+                       lambda wk: F.struct(wk.alias("week_start"),
+                                           F.coalesce(F.try_element_at(F.col("_m"), wk),
                                                       F.lit(0).cast("bigint")).alias("n")))
-    out = by_week.select(*keys, F.explode(cells).alias("_c"))
+    out = by_week.select(*keys, F.explode(grid).alias("_c"))
     return out.select("run_date", "branch_id", "is_total", "series",
                       F.col("_c.week_start").alias("week_start"),
                       week_label(F.col("_c.week_start")).alias("week_label"),
