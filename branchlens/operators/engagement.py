@@ -85,6 +85,35 @@ def inactive_learners(activity: DataFrame, params: ReportParams, k: int = 3) ->
     return out
 
 
+def lesson_dropoff_points(activity: DataFrame, params: ReportParams, k: int = 3) -> DataFrame:
+    """Per track and lesson number: learners whose highest lesson of the
+    track in the reporting weeks is that number, how many of them were not
+    active (in any track) in the last ``k`` weeks, and the share; the
+    lessons after which learners stop.
+
+    The learner's last active week and the highest lesson per track are both
+    reduced per learner before they meet, so the join is one row per learner
+    and track on each side."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    weeks = report_weeks(params)
+    act = with_weeks(activity.select("user_id", "track", "lesson_date", "lesson_no"), params)
+    act = act.where(F.col("week_start").isNotNull())
+    last = act.groupBy("user_id").agg(F.max("week_start").alias("last_week"))
+    top = (act.where(F.col("track").isNotNull())
+           .groupBy("user_id", "track").agg(F.max("lesson_no").alias("lesson")))
+    if k < len(weeks):
+        stopped = F.col("last_week") < F.lit(weeks[len(weeks) - k])
+    else:
+        stopped = F.lit(True)
+    counts = (top.join(last, "user_id", "inner")
+              .groupBy("track", "lesson")
+              .agg(F.count("*").alias("learners"), F.sum(stopped.cast("long")).alias("stopped_learners")))
+    return counts.select("track", F.col("lesson").cast("int"), F.col("learners").cast("bigint"),
+                         F.col("stopped_learners").cast("bigint"),
+                         (F.col("stopped_learners") / F.col("learners")).cast("double").alias("stop_rate"))
+
+
 def staff_weekly_split(activity: DataFrame, params: ReportParams) -> DataFrame:
     """Active staff and participants per branch and week, every week
     present.  Staff is decided by the user's highest role."""

@@ -273,3 +273,10 @@ def branch_type_track_mix(spark: SparkSession, source_dir: str, params: ReportPa
     src = _sources(spark, source_dir, VISIT_TABLES)
     act = act_ops.build_activity(src, p, with_roles=False)
     return eng_ops.branch_type_track_mix(act, act_ops.branch_type_names(src, p), p)
+
+
+def lesson_dropoff_points(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
+                          k: int = 3) -> DataFrame:
+    """Learners per track and highest lesson, and how many of them stopped."""
+    p = _p(params)
+    return eng_ops.lesson_dropoff_points(activity_table(spark, source_dir, p, with_roles=False), p, k)

@@ -216,3 +216,22 @@ def test_track_order_same_with_and_without_size_check(spark):
     want = [(3, "Data", 0), (1, "Python", 1), (5, "Python", 2), (2, "Web", 3), (4, None, 4)]
     for df in (ranked_tracks(small, PARAMS), ranked_tracks(large, PARAMS)):
         assert sorted(((r.track_id, r.track, r.track_order) for r in df.collect()), key=lambda t: t[2]) == want
+
+
+def test_lesson_dropoff_points(spark):
+    from branchlens.operators.engagement import lesson_dropoff_points
+    visits = [
+        # learner 1 stops after Python lesson 5 in February
+        (1, 1, lesson(2), noon("2024-02-05")),
+        (1, 1, lesson(5), noon("2024-02-06")),
+        # learner 2 reaches Python lesson 5 too, but keeps studying Web into the last weeks
+        (2, 1, lesson(5), noon("2024-02-05")),
+        (2, 2, lesson(3), noon("2024-04-10")),
+        # learner 3 studied only on a lead-in day
+        (3, 3, lesson(9), noon("2024-01-11")),
+    ]
+    src = sources(spark, visits, users=[user(1), user(2), user(3)])
+    act = build_activity(src, PARAMS, with_roles=False)
+    rows = sorted((r.track, r.lesson, r.learners, r.stopped_learners, r.stop_rate)
+                  for r in lesson_dropoff_points(act, PARAMS, k=3).collect())
+    assert rows == [("Python", 5, 2, 1, 0.5), ("Web", 3, 1, 0, 0.0)]
