@@ -25,6 +25,17 @@ def daily_active_users(activity: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("bigint").alias("active_users")))
 
 
+def branch_peak_days(activity: DataFrame) -> DataFrame:
+    """Per branch, the days of the range (lead-in days included) with the
+    most active learners, ties all kept, with that count; to plan staff for
+    the busiest days.  The per-branch window holds one row per day of the
+    range."""
+    daily = daily_active_users(activity)
+    peak = F.max("active_users").over(Window.partitionBy("branch_id"))
+    return (daily.withColumn("_peak", peak).where(F.col("active_users") == F.col("_peak"))
+            .select("branch_id", "lesson_date", "active_users"))
+
+
 def weekly_active_days(activity: DataFrame, params: ReportParams) -> DataFrame:
     """Days each learner studied in each reporting week (lead-in days out)."""
     act = with_weeks(activity.select("branch_id", "user_id", "lesson_date"), params)

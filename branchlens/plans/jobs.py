@@ -280,3 +280,8 @@ def lesson_dropoff_points(spark: SparkSession, source_dir: str, params: ReportPa
     """Learners per track and highest lesson, and how many of them stopped."""
     p = _p(params)
     return eng_ops.lesson_dropoff_points(activity_table(spark, source_dir, p, with_roles=False), p, k)
+
+
+def branch_peak_days(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """The busiest days of each branch and their active learners."""
+    return eng_ops.branch_peak_days(activity_table(spark, source_dir, params, with_roles=False))

@@ -235,3 +235,16 @@ def test_lesson_dropoff_points(spark):
     rows = sorted((r.track, r.lesson, r.learners, r.stopped_learners, r.stop_rate)
                   for r in lesson_dropoff_points(act, PARAMS, k=3).collect())
     assert rows == [("Python", 5, 2, 1, 0.5), ("Web", 3, 1, 0, 0.0)]
+
+
+def test_branch_peak_days_keep_ties(spark):
+    from branchlens.operators.engagement import branch_peak_days
+    visits = [(1, 1, lesson(1), noon("2024-02-01")), (2, 1, lesson(1), noon("2024-02-01")),
+              (1, 1, lesson(2), noon("2024-02-08")), (2, 2, lesson(1), noon("2024-02-08")),
+              (1, 1, lesson(3), noon("2024-02-09")),
+              # learner 1 twice on one day counts once
+              (1, 2, lesson(4), noon("2024-02-09"))]
+    src = sources(spark, visits, users=[user(1), user(2)])
+    act = build_activity(src, PARAMS, with_roles=False)
+    rows = sorted((r.branch_id, str(r.lesson_date), r.active_users) for r in branch_peak_days(act).collect())
+    assert rows == [(10, "2024-02-01", 2), (10, "2024-02-08", 2)]
