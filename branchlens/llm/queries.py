@@ -4,8 +4,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from branchlens.llm import simhash, topk, vector_dedup
+from branchlens.llm import bin_completion, simhash, token_matrices, topk, vector_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +26,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embedding vectors with a cosine of at least 0.95."""
     return vector_dedup.near_duplicates(table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def token_id_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed matrices of token ids."""
+    return token_matrices.packed_matrices(table(spark, folder, "documents"), capacity=1024)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a
+    checksum of its ids."""
+    packed = bin_completion.packed_pieces(table(spark, folder, "documents"), capacity=1024, end_id=2)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
