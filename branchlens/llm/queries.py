@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import bin_completion, simhash, token_matrices, topk, vector_dedup
+from branchlens.llm import bin_completion, licenses, secrets, simhash, token_matrices, topk, vector_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     checksum of its ids."""
     packed = bin_completion.packed_pieces(table(spark, folder, "documents"), capacity=1024, end_id=2)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def licenses_named(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names."""
+    return licenses.license_scan(table(spark, folder, "documents"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets that each document holds, by place."""
+    return secrets.secret_scan(table(spark, folder, "documents")).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
