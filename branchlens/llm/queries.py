@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import bin_completion, licenses, secrets, simhash, token_matrices, topk, vector_dedup
+from branchlens.llm import bin_completion, licenses, quality, secrets, simhash, token_matrices, topk, toxicity, vector_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,13 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets that each document holds, by place."""
     return secrets.secret_scan(table(spark, folder, "documents")).select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"), least=0.3)
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"), least=0.5)
