@@ -87,11 +87,14 @@ def license_scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, l
     spark = docs.sparkSession
     postings = _postings(spark, templates)
     vocabulary = sorted({w for t in templates for w in t.passage.split()} - NOT_INDEXED)
-    files = cut_lineage(
-        docs.select("doc_id", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)).alias("words"))
-        .withColumn("places", F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(vocabulary), F.struct(w.alias("word"), i.alias("place"))))))
-        .select(F.monotonically_increasing_id().alias("file"), "doc_id", F.size("words").cast("long").alias("n_words"), "places"))
-    held = files.where(F.size("places") > 0).select("file", F.inline("places"))
+    # One row per indexed word, and one for the start of every file.
+    places = cut_lineage(
+        docs.select(F.monotonically_increasing_id().alias("file"), "doc_id",
+                    F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)).alias("words"))
+        .select("file", "doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer("words").alias("place", "word"))
+        .where((F.coalesce("place", F.lit(0)) == 0) | F.col("word").isin(vocabulary)))
+    files = places.where("coalesce(place, 0) = 0").select("file", "doc_id", "n_words")
+    held = places.where(F.col("word").isin(vocabulary)).select("file", "place", "word")
 
     frequency = held.groupBy("word", "file").agg(F.lit(1)).groupBy("word").agg(F.count("*").alias("files"))  # one row per indexed word
     weighed = (postings.join(F.broadcast(frequency), "word", "left").crossJoin(F.broadcast(files.agg(F.count("*").alias("all"))))
