@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import bin_completion, licenses, quality, secrets, simhash, token_matrices, topk, toxicity, vector_dedup
+from branchlens.llm import bin_completion, licenses, piece_encoding, quality, secrets, simhash, token_matrices, topk, toxicity, vector_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic."""
     return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"), least=0.5)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded with a SentencePiece vocabulary, and decoded again."""
+    return piece_encoding.encoded(table(spark, folder, "documents"))
