@@ -19,7 +19,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.functions.dates import epoch_bounds, epoch_to_date
@@ -132,10 +132,9 @@ def top_visit_per_day(src: SourceTables, params: ReportParams, visits: DataFrame
     that Spark combines map-side, so a very active account is collapsed
     before the shuffle.  Lesson and track are decoded from the rank."""
     best = visits.groupBy(*keys).agg(F.max("visit_rank").alias("visit_rank"))
-    lesson_no = F.floor(F.col("visit_rank") / F.lit(_LOW_BITS))
-    order = F.lit(_LOW_BITS - 1) - (F.col("visit_rank") - lesson_no * F.lit(_LOW_BITS))
-    decoded = best.select(*keys, lesson_no.cast("int").alias("lesson_no"),
-                          order.cast("long").alias("track_order"))
+    lesson_no = F.shiftright("visit_rank", 32)
+    order = F.lit(_LOW_BITS - 1) - F.col("visit_rank").bitwiseAND(F.lit(_LOW_BITS - 1))
+    decoded = best.select(*keys, lesson_no.cast("int").alias("lesson_no"), order.alias("track_order"))
     tracks = ranked_tracks(src, params)
     return decoded.join(tracks, "track_order", "inner").select(*keys, "track_id", "track", "lesson_no")
 
@@ -177,17 +176,22 @@ def branch_type_names(src: SourceTables, params: ReportParams) -> DataFrame:
     return F.broadcast(out) if src.is_small("branch") else out
 
 
-def approx_monthly_learners(src: SourceTables, params: ReportParams, rsd: float = 0.01) -> DataFrame:
+def estimated_users(lg_k: int = 14) -> Column:
+    """Estimated distinct users by a HyperLogLog sketch of 2 ** lg_k buckets,
+    which is near exact for groups far smaller than that."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_k))).cast("double")
+
+
+def approx_monthly_learners(src: SourceTables, params: ReportParams) -> DataFrame:
     """Estimated distinct learners per branch and calendar month over the
     whole visit history (every extract rule except the date range).
 
     Visits are first reduced to distinct (user, month) pairs, combined
-    map-side, so only those pairs meet the user join; the estimate is a
-    HyperLogLog++ count with relative standard deviation ``rsd``."""
+    map-side, so only those pairs meet the user join."""
     v = visit_days(src, params, date_range=False)
     pairs = (v.select("user_id", F.trunc("lesson_date", "month").alias("month"))
              .groupBy("user_id", "month").agg(F.lit(1).alias("_one")).drop("_one"))
     users = eligible_users(src, params).select("user_id", "branch_id")
     return (pairs.join(users, "user_id", "inner")
             .groupBy("branch_id", "month")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("learners_estimate")))
+            .agg(estimated_users().alias("learners_estimate")))

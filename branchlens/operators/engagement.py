@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlens.operators.activity import estimated_users
 from branchlens.operators.roles import staff_flag
 from branchlens.operators.summary import fill_weeks
 from branchlens.operators.weeks import report_weeks, weeks_array, week_of, with_weeks
@@ -199,13 +200,12 @@ def track_progress_distribution(activity: DataFrame) -> DataFrame:
             .select("track", F.col("reached").cast("int"), "learners"))
 
 
-def approx_weekly_active_users(activity: DataFrame, params: ReportParams,
-                               rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active learners per branch and week (HyperLogLog++
-    with relative standard deviation ``rsd``); exactly 0 for idle weeks."""
+def approx_weekly_active_users(activity: DataFrame, params: ReportParams) -> DataFrame:
+    """Estimated distinct active learners per branch and week; exactly 0 for
+    idle weeks."""
     act = with_weeks(activity.select("branch_id", "user_id", "lesson_date"), params)
     est = (act.groupBy("branch_id", "week_start")
-           .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_estimate")))
+           .agg(estimated_users().alias("active_users_estimate")))
     return fill_weeks(est, ["branch_id"], {"active_users_estimate": 0.0}, params)
 
 
@@ -253,7 +253,7 @@ def lesson_reach_funnel(activity: DataFrame) -> DataFrame:
     Built from the (small) distribution of highest lessons: each track's
     lesson numbers are generated and the suffix sum taken over them."""
     dist = track_progress_distribution(activity)
-    tops = dist.groupBy("track").agg(F.max("reached").alias("top"))
+    tops = dist.groupBy("track").agg(F.max("reached").alias("top")).where(F.col("top") >= 1)
     grid = tops.select("track", F.explode(F.sequence(F.lit(1), F.col("top"))).alias("lesson"))
     joined = grid.join(dist.withColumnRenamed("reached", "lesson"), ["track", "lesson"], "left")
     # at most one row per lesson number of a track

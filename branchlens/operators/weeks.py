@@ -62,10 +62,6 @@ def week_calendar(spark: SparkSession, start, end) -> DataFrame:
                     week_label("week_start").alias("week_label")))
 
 
-def params_calendar(spark: SparkSession, params: ReportParams) -> DataFrame:
-    return week_calendar(spark, params.range_start, params.as_of)
-
-
 def week_of(day: Column | str, params: ReportParams) -> Column:
     """The reporting week holding ``day``, or NULL for the lead-in days
     before the first Sunday of the range."""

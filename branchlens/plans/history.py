@@ -140,6 +140,6 @@ def archive_runs(spark: SparkSession, source_dir: str, params: ReportParams | No
         rp = p.with_(as_of=as_of)
         activity = act_ops.build_activity(src, rp, with_roles=False, branch_id=branch_id)
         summary = sum_ops.branch_summary(activity, rp).drop("week_label")
-        write_archive(summary, archive, as_of)
-    return read_archive(spark, archive).select("run_date", "branch_id", "is_total", "series",
+        write_archive(summary, archive, as_of, branch_id=branch_id)
+    return read_archive(spark, archive, summary.schema).select("run_date", "branch_id", "is_total", "series",
                                                "week_start", "active_users")

@@ -21,7 +21,8 @@ from branchlens.operators import trend as trend_ops
 from branchlens.operators import weeks as week_ops
 from branchlens.operators.roles import highest_role as highest_role_op
 from branchlens.params import ReportParams
-from branchlens.session import run_dir
+from branchlens.session import path_join, run_dir
+from branchlens.sinks.landing import land_directory_entries, materialize
 from branchlens.sources.schemas import RELATIONAL_SOURCES
 from branchlens.sources.tables import SourceTables, load_sources
 
@@ -74,7 +75,7 @@ def learner_details(spark: SparkSession, source_dir: str, params: ReportParams |
 def assign_week(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
     """Each activity row tagged with its reporting week (NULL on lead-in days)."""
     p = _p(params)
-    return week_ops.assign_week(activity_table(spark, source_dir, p), p)
+    return week_ops.assign_week(activity_table(spark, source_dir, p, with_roles=False), p)
 
 
 def branch_summary(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
@@ -206,20 +207,25 @@ def approx_distinct_learners(spark: SparkSession, source_dir: str,
     return act_ops.approx_monthly_learners(_sources(spark, source_dir, VISIT_TABLES), _p(params))
 
 
-def visit_quality_audit(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
-    """Visits lost at each rule of the extract; they sum to all visits."""
+def visit_quality_audit(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Visits lost at each rule of the extract; they sum to all visits.  The
+    counts are kept in the run folder (``audit``)."""
     src = _sources(spark, source_dir, ("lessons_followup", "users_new", "lessons_mapping", "branch",
                                        "branch_types", "tracks"))
-    return audit_ops.visit_quality_audit(src, _p(params))
+    out = output_dir or run_dir(spark, "visit_quality_audit")
+    return materialize(audit_ops.visit_quality_audit(src, _p(params)), path_join(out, "audit"))
 
 
-def directory_entries(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
-    """Every directory entry with whether it gets a report, or why not."""
+def directory_entries(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
+                      output_dir: str | None = None) -> DataFrame:
+    """Every directory entry with whether it gets a report, or why not.  The
+    run folder keeps them, the quarantined ones and the skipped branches."""
     p = _p(params)
     src = _sources(spark, source_dir, VISIT_TABLES + ("branch_directory",))
     act = act_ops.build_activity(src, p, with_roles=False)
-    return dir_ops.directory_entries(src["branch_directory"], act, p,
-                                     broadcast_branches=src.is_small("branch"))
+    entries = dir_ops.directory_entries(src["branch_directory"], act, p, broadcast_branches=src.is_small("branch"))
+    return land_directory_entries(entries, output_dir or run_dir(spark, "directory_entries"))
 
 
 def delivery_manifest(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed shuffle partitions.
@@ -66,11 +65,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/branchlens/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """A plain file system path for a ``file:`` URI, for local inspection."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder, so that a lost
     executor recomputes from there instead of from the sources."""
@@ -78,17 +72,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a dimension only after checking that it is small.
-
-    The check counts at most ``max_rows + 1`` rows.  A larger dimension is
-    returned without a hint, and the planner shuffles it like any other side.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def path_join(base: str, *parts: str) -> str:
     base = base.rstrip("/")
     return "/".join([base, *parts]) if "://" in base or base.startswith("file:") else os.path.join(base, *parts)

@@ -4,6 +4,7 @@ written for every branch with activity and read back from the files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from branchlens.operators import activity as act_ops
 from branchlens.operators import progress as prog_ops
@@ -18,11 +19,11 @@ VISIT_TABLES = ("lessons_followup", "users_new", "lessons_mapping", "branch", "b
                 "tracks", "track_name")
 
 
-def read_branch_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_branch_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads a per-branch CSV export back, all values as text, with the
-    branch id from the folder name."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("inferSchema", "false").csv(path))
+    branch id from the folder name.  An export without branches has no rows."""
+    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField("branch_id", IntegerType())])
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def summary_csv_export(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
@@ -31,8 +32,8 @@ def summary_csv_export(spark: SparkSession, source_dir: str, params: ReportParam
     p = params or ReportParams()
     src = load_sources(spark, source_dir, VISIT_TABLES)
     out = output_dir or path_join(run_dir(spark, "summary_csv"), "csv")
-    write_summary_csv(sum_ops.branch_summary(act_ops.build_activity(src, p, with_roles=False), p), out, p)
-    return read_branch_csv(spark, out)
+    columns = write_summary_csv(sum_ops.branch_summary(act_ops.build_activity(src, p, with_roles=False), p), out, p)
+    return read_branch_csv(spark, out, columns)
 
 
 def progress_csv_export(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
@@ -43,5 +44,5 @@ def progress_csv_export(spark: SparkSession, source_dir: str, params: ReportPara
     bound = DIMENSION_ROW_BOUNDS["branch"] if src.is_small("branch") else None
     progress = prog_ops.learner_progress(act_ops.build_activity(src, p), p, max_branches=bound)
     out = output_dir or path_join(run_dir(spark, "progress_csv"), "csv")
-    write_progress_csv(progress, out, p)
-    return read_branch_csv(spark, out)
+    columns = write_progress_csv(progress, out, p)
+    return read_branch_csv(spark, out, columns)

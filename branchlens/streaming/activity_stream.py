@@ -2,13 +2,9 @@
 
 Visits are read as a file stream (``readStream`` over the folder of visit
 files, rows in stored order) and joined to the static dimension and user
-tables.  There is no date range, and by default no watermark: a late visit
-counts like any other, so state grows with the distinct keys of the result.
-Use a RocksDB state store for large state (see ``RECOMMENDED_CONF``).  Where
-visits older than some bound may be ignored, ``lateness`` (such as
-``"35 days"``) sets a watermark on the visit day: state of days older than
-the newest day seen minus the bound is dropped, and so are visits that
-arrive for them afterwards.
+tables.  There is no date range and no watermark: a late visit counts like
+any other, so state grows with the distinct keys of the result.  Use a
+RocksDB state store for large state (see ``RECOMMENDED_CONF``).
 
 Both queries write their changes through ``foreachBatch`` into a changelog
 (``branchlens.streaming.changelog``); restarting from the same checkpoint
@@ -24,7 +20,7 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
                                StructType)
 
 from branchlens.functions.dates import week_start_of
-from branchlens.operators.activity import _LOW_BITS, eligible_users, ranked_tracks, visit_days
+from branchlens.operators.activity import eligible_users, ranked_tracks, visit_days
 from branchlens.params import ReportParams
 from branchlens.session import path_join, run_dir
 from branchlens.sources.schemas import SOURCE_SCHEMAS
@@ -63,68 +59,37 @@ def _counted_visits(visits: DataFrame, src: SourceTables, params: ReportParams)
     return days.join(users, "user_id", "inner")
 
 
-# Days from 0001-01-01 to 1970-01-01.  Spark's watermark starts at the epoch
-# and treats anything older as late in the first batch, so the event time is
-# counted from year 1 instead: every date keeps its order and distance, and
-# pre-1970 days (such as visits stamped at time zero) are not dropped.
-_EPOCH_FROM_YEAR_ONE = 719162
-
-
-def _event_time(df: DataFrame, day: str, lateness: str | None) -> tuple[DataFrame, str]:
-    """The column to key state on: the day itself, or, under a lateness
-    bound, the day as a watermarked timestamp counted from year 1."""
-    if lateness is None:
-        return df, day
-    ts = F.timestamp_seconds((F.unix_date(F.col(day)).cast("long") + F.lit(_EPOCH_FROM_YEAR_ONE)) * F.lit(86400))
-    return df.withColumn("_event_ts", ts).withWatermark("_event_ts", lateness), "_event_ts"
-
-
-def _event_day(col: str) -> F.Column:
-    """The day back from a column made by ``_event_time``."""
-    if col != "_event_ts":
-        return F.col(col)
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / 86400) - F.lit(_EPOCH_FROM_YEAR_ONE))
-
-
-def weekly_active_counts(visits: DataFrame, src: SourceTables, params: ReportParams,
-                         lateness: str | None = None) -> DataFrame:
+def weekly_active_counts(visits: DataFrame, src: SourceTables, params: ReportParams) -> DataFrame:
     """Distinct users per branch and Sunday week, as a streaming aggregate:
     each (branch, week, user) is kept once in state, then counted."""
     v = _counted_visits(visits, src, params).select(
         "branch_id", week_start_of("lesson_date").alias("week_start"), "user_id")
-    v, week = _event_time(v, "week_start", lateness)
-    counts = (v.dropDuplicates(["branch_id", week, "user_id"])
-              .groupBy("branch_id", week).agg(F.count("*").alias("active_users")))
-    return counts.select("branch_id", _event_day(week).alias("week_start"), "active_users")
-
-
-def daily_best_visits(visits: DataFrame, src: SourceTables, params: ReportParams,
-                      lateness: str | None = None) -> DataFrame:
-    """The best visit rank per learner and day, as a streaming aggregate."""
-    v, day = _event_time(_counted_visits(visits, src, params), "lesson_date", lateness)
-    best = v.groupBy("user_id", day, "branch_id").agg(F.max("visit_rank").alias("visit_rank"))
-    return best.select("user_id", _event_day(day).alias("lesson_date"), "branch_id", "visit_rank")
+    return (v.dropDuplicates(["branch_id", "week_start", "user_id"])
+            .groupBy("branch_id", "week_start").agg(F.count("*").alias("active_users")))
 
 
-def _decode_daily(src: SourceTables, params: ReportParams):
-    tracks = ranked_tracks(src, params).select("track_order", "track")
+def daily_best_visits(visits: DataFrame, src: SourceTables, params: ReportParams) -> DataFrame:
+    """The best visit per learner and day, as a streaming aggregate.
 
-    def decode(batch: DataFrame) -> DataFrame:
-        lesson_no = F.floor(F.col("visit_rank") / F.lit(_LOW_BITS))
-        order = F.lit(_LOW_BITS - 1) - (F.col("visit_rank") - lesson_no * F.lit(_LOW_BITS))
-        rows = batch.select("user_id", "lesson_date", "branch_id",
-                            lesson_no.cast("int").alias("lesson_no"),
-                            order.cast("long").alias("track_order"))
-        return rows.join(tracks, "track_order", "inner").select(*DAILY_SCHEMA.fieldNames())
-    return decode
+    State holds the lesson, the track's name and its id themselves, so that
+    days already counted keep their track when tracks are added later.  The
+    least of (-lesson, unnamed, name, id) is the highest lesson with the same
+    tie-break as in the activity table."""
+    tracks = ranked_tracks(src, params).select("track_id", "track")
+    v = _counted_visits(visits, src, params).join(tracks, "track_id", "inner")
+    best = v.groupBy("user_id", "lesson_date", "branch_id").agg(F.min(F.struct(
+        (-F.col("lesson_no").cast("long")).alias("below"), F.col("track").isNull().alias("unnamed"),
+        "track", "track_id")).alias("best"))
+    return best.select("user_id", "lesson_date", "best.track",
+                       (-F.col("best.below")).cast("int").alias("lesson_no"), "branch_id")
 
 
-def start(result: DataFrame, log_path: str, checkpoint: str, *, transform=None,
+def start(result: DataFrame, log_path: str, checkpoint: str, *,
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Starts a streaming aggregate in update mode into the changelog:
     once over everything present (``available_now``) or continuously."""
     writer = (result.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(log_path, transform))
+              .foreachBatch(changelog_writer(log_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "1 minute")
@@ -132,24 +97,20 @@ def start(result: DataFrame, log_path: str, checkpoint: str, *, transform=None,
 
 
 def run_weekly_active(spark: SparkSession, visits_path: str, src: SourceTables, params: ReportParams,
-                      out: str, *, max_files_per_trigger: int | None = None,
-                      lateness: str | None = None) -> DataFrame:
+                      out: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every visit file present under ``visits_path`` not yet
     processed by the checkpoint in ``out`` and returns the current table."""
-    counts = weekly_active_counts(visit_stream(spark, visits_path, max_files_per_trigger), src, params,
-                                  lateness)
+    counts = weekly_active_counts(visit_stream(spark, visits_path, max_files_per_trigger), src, params)
     q = start(counts, path_join(out, "log"), path_join(out, "checkpoint"))
     q.awaitTermination()
     return current_table(spark, path_join(out, "log"), ["branch_id", "week_start"], WEEKLY_SCHEMA)
 
 
 def run_daily_activity(spark: SparkSession, visits_path: str, src: SourceTables, params: ReportParams,
-                       out: str, *, max_files_per_trigger: int | None = None,
-                       lateness: str | None = None) -> DataFrame:
+                       out: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Like ``run_weekly_active`` for the learner-day activity rows."""
-    best = daily_best_visits(visit_stream(spark, visits_path, max_files_per_trigger), src, params, lateness)
-    q = start(best, path_join(out, "log"), path_join(out, "checkpoint"),
-              transform=_decode_daily(src, params))
+    best = daily_best_visits(visit_stream(spark, visits_path, max_files_per_trigger), src, params)
+    q = start(best, path_join(out, "log"), path_join(out, "checkpoint"))
     q.awaitTermination()
     return current_table(spark, path_join(out, "log"), ["user_id", "lesson_date"], DAILY_SCHEMA)
 

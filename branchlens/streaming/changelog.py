@@ -16,11 +16,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from branchlens.session import path_join
 
 
-def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch's rows to the log."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(path_join(path, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(path_join(path, f"batch_id={batch_id}"))
     return write
 
 

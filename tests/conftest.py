@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session and DuckDB views of the test tables.
+"""Shared fixtures: a local Spark session and the folders of test tables.
 
 The folder holding the scale folders (sf0.001, sf0.01, sf0.1) and the odd
 copy comes from the environment variable TEST_DATA_DIR.
@@ -9,18 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from branchlens.sources.schemas import ALL_SOURCES
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("set TEST_DATA_DIR to the folder holding the test tables", returncode=2)
-    return root
+from tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -53,11 +45,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for table in ALL_SOURCES:
-        path = os.path.join(folder, f"{table}.parquet")
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from branchlens.plans import jobs
 from branchlens.plans.reference import reference_sql
-from conftest import duck_views
+from tables import data_root, duck_views
 
 
-def test_weekly_estimates_within_five_percent(spark, sf01):
-    exact = jobs.branch_summary(spark, sf01).where("is_total").select("branch_id", "week_start", "active_users")
-    est = jobs.approx_weekly_active_users(spark, sf01)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_weekly_estimates_within_five_percent(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    exact = jobs.branch_summary(spark, folder).where("is_total").select("branch_id", "week_start", "active_users")
+    est = jobs.approx_weekly_active_users(spark, folder)
     both = exact.join(est, ["branch_id", "week_start"], "full_outer").collect()
     assert both and all(r.active_users is not None and r.active_users_estimate is not None for r in both)
     for r in both:
@@ -22,9 +26,11 @@ def test_weekly_estimates_within_five_percent(spark, sf01):
             assert abs(r.active_users_estimate - r.active_users) <= 0.05 * r.active_users
 
 
-def test_monthly_estimates_within_five_percent(spark, sf01):
-    exact = {(b, m): n for b, m, n in duck_views(sf01).sql(reference_sql("approx_distinct_learners_exact")).fetchall()}
-    est = {(r.branch_id, r.month): r.learners_estimate for r in jobs.approx_distinct_learners(spark, sf01).collect()}
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_monthly_estimates_within_five_percent(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    exact = {(b, m): n for b, m, n in duck_views(folder).sql(reference_sql("approx_distinct_learners_exact")).fetchall()}
+    est = {(r.branch_id, r.month): r.learners_estimate for r in jobs.approx_distinct_learners(spark, folder).collect()}
     assert est.keys() == exact.keys()
     for key, n in exact.items():
         assert abs(est[key] - n) <= 0.05 * n

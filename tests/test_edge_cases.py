@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from branchlens.operators import engagement
 from branchlens.operators.activity import build_activity, daily_top_lesson
 from branchlens.operators.directory import delivery_manifest, directory_entries
 from branchlens.operators.roles import highest_role
 from branchlens.operators.summary import branch_summary
 from branchlens.operators.trend import chart_series
 from branchlens.params import TOTAL_SERIES, ReportParams
-from builders import (BRANCH_TYPES, LESSONS, ROLES, TRACK_NAMES, TRACKS, lesson, make_sources,
+from builders import (BRANCH, BRANCH_TYPES, LESSONS, ROLES, TRACK_NAMES, TRACKS, lesson, make_sources,
                       noon)
 
 PARAMS = ReportParams(as_of=dt.date(2024, 4, 24))
@@ -248,3 +249,16 @@ def test_branch_peak_days_keep_ties(spark):
     act = build_activity(src, PARAMS, with_roles=False)
     rows = sorted((r.branch_id, str(r.lesson_date), r.active_users) for r in branch_peak_days(act).collect())
     assert rows == [(10, "2024-02-01", 2), (10, "2024-02-08", 2)]
+
+
+def test_largest_lesson_number_keeps_its_row(spark):
+    most = 2_147_483_647
+    src = make_sources(spark, branch=BRANCH, branch_types=BRANCH_TYPES, track_name=TRACK_NAMES, tracks=TRACKS,
+                       lessons_mapping=[(1, most), (2, 16_777_216), (3, 0)],
+                       users_new=[(u, "ann", "lee", "x@example.org", noon("2023-01-01"), 10) for u in (1, 2, 3)],
+                       lessons_followup=[(1, 2, 1, noon("2024-04-10")), (2, 1, 2, noon("2024-04-10")), (3, 3, 3, noon("2024-04-10"))])
+    days = build_activity(src, ReportParams(as_of="2024-04-24"), with_roles=False)
+    assert sorted((r.user_id, r.track, r.lesson_no) for r in days.collect()) == [
+        (1, "Web", most), (2, "Python", 16_777_216), (3, "Data", 0)]
+    funnel = engagement.lesson_reach_funnel(days.where("user_id = 3"))
+    assert funnel.collect() == []

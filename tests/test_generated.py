@@ -16,7 +16,7 @@ from branchlens.params import ReportParams
 from branchlens.plans import jobs
 from branchlens.plans.reference import reference_sql
 from compare import assert_same_rows
-from conftest import duck_views
+from tables import duck_views
 
 AS_OF = dt.date(2024, 4, 24)
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from branchlens.params import ReportParams
 from branchlens.plans import history, jobs
-from conftest import data_root
+from tables import data_root
 
 
 def test_backfill_equals_standalone_runs(spark, sf01):

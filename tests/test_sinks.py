@@ -8,15 +8,21 @@ import glob
 import os
 import tempfile
 
+import pytest
+from pyspark.sql.types import LongType, StructType
+
 from branchlens.operators.activity import build_activity
 from branchlens.operators.progress import learner_progress
 from branchlens.operators.summary import branch_summary
 from branchlens.params import ReportParams
+from branchlens.plans import history
+from branchlens.sinks import exports
 from branchlens.sinks.archive import read_archive, write_archive
 from branchlens.sinks.csv import write_progress_csv, write_summary_csv
 from builders import BRANCH_TYPES, LESSONS, ROLES, TRACK_NAMES, TRACKS, lesson, make_sources, noon
 
 PARAMS = ReportParams(as_of=dt.date(2024, 4, 24))
+COUNTS = StructType().add("branch_id", LongType()).add("active_users", LongType())
 
 
 def _src(spark):
@@ -60,19 +66,54 @@ def test_progress_csv(spark):
     assert row[8:] == [""] * 3 + ["3"] + [""] * 11
 
 
-def test_archive_replaces_only_written_partitions(spark):
+def _archived(spark, path):
+    return sorted(tuple(r) for r in read_archive(spark, path, COUNTS).select("run_date", "branch_id", "active_users").collect())
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_archive_reruns_leave_only_current_branches(spark, mode):
     path = os.path.join(tempfile.mkdtemp(prefix="archive-"), "summary")
     d1, d2 = dt.date(2024, 4, 17), dt.date(2024, 4, 24)
 
-    def rows(n):
-        return spark.createDataFrame([(10, n), (11, n)], "branch_id bigint, active_users bigint")
-
-    write_archive(rows(1), path, d1)
-    write_archive(rows(2), path, d2)
-    write_archive(spark.createDataFrame([(11, 5)], "branch_id bigint, active_users bigint"), path, d2)
-    got = sorted(tuple(r) for r in read_archive(spark, path).select("run_date", "branch_id", "active_users").collect())
-    assert got == [(d1, 10, 1), (d1, 11, 1), (d2, 10, 2), (d2, 11, 5)]
-    # the same write again leaves the same rows
-    write_archive(spark.createDataFrame([(11, 5)], "branch_id bigint, active_users bigint"), path, d2)
-    again = sorted(tuple(r) for r in read_archive(spark, path).select("run_date", "branch_id", "active_users").collect())
-    assert again == got
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, COUNTS)
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        assert _archived(spark, path) == []
+        write_archive(rows((10, 1), (11, 1)), path, d1)
+        write_archive(rows((10, 2), (11, 2)), path, d2)
+        write_archive(rows((11, 5)), path, d2, branch_id=11)
+        assert _archived(spark, path) == [(d1, 10, 1), (d1, 11, 1), (d2, 10, 2), (d2, 11, 5)]
+        write_archive(rows((11, 6)), path, d2)  # branch 10 lost its activity
+        assert _archived(spark, path) == [(d1, 10, 1), (d1, 11, 1), (d2, 11, 6)]
+        write_archive(rows(), path, d1, branch_id=11)
+        assert _archived(spark, path) == [(d1, 10, 1), (d2, 11, 6)]
+        write_archive(rows((10, 7), (11, 7)), path, d2)
+        assert _archived(spark, path) == [(d1, 10, 1), (d2, 10, 7), (d2, 11, 7)]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_csv_reruns_leave_only_current_branches(spark, mode):
+    out = tempfile.mkdtemp(prefix="summary-csv-rerun-")
+    summary = branch_summary(build_activity(_src(spark), PARAMS, with_roles=False), PARAMS)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        write_summary_csv(summary, out, PARAMS)
+        assert _files(out, 10) and _files(out, 11)
+        write_summary_csv(summary.where("branch_id = 11"), out, PARAMS)
+        assert not _files(out, 10) and _files(out, 11)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_exports_without_visits_are_empty(spark):
+    folder = tempfile.mkdtemp(prefix="no-visits-")
+    for name, frame in make_sources(spark).frames.items():
+        frame.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert history.archive_runs(spark, folder, PARAMS).count() == 0
+    for export in (exports.summary_csv_export, exports.progress_csv_export):
+        assert export(spark, folder, PARAMS).collect() == []
+

@@ -12,7 +12,7 @@ from branchlens.plans.reference import reference_sql
 from branchlens.sources.tables import load_sources
 from branchlens.streaming.activity_stream import STATIC_TABLES, run_daily_activity, run_weekly_active
 from compare import assert_same_rows
-from conftest import duck_views
+from tables import duck_views
 
 
 def _parts(spark, sf001, folder):
@@ -77,41 +77,21 @@ def _write_visit_files(spark, folder, batches):
     return parts
 
 
-def test_lateness_bound_drops_only_older_visits(spark):
-    from builders import BRANCH_TYPES, LESSONS, ROLES, TRACK_NAMES, TRACKS, lesson, make_sources, noon
-    src = make_sources(spark, branch=[(10, "Harbor", 2, 1)], branch_types=BRANCH_TYPES,
-                       track_name=TRACK_NAMES, tracks=TRACKS, lessons_mapping=LESSONS, mdl_role=ROLES,
-                       users_new=[(u, "ann", "lee", "x@example.org", noon("2023-01-01"), 10) for u in (1, 2, 3)])
-    params = ReportParams(as_of="2024-04-24")
-    batches = [
-        [(1, 1, lesson(5), noon("2024-04-10"))],                      # newest week starts 2024-04-07
-        [(2, 1, lesson(3), noon("2024-04-03")),                       # week of 2024-03-31: within 14 days
-         (3, 2, lesson(2), noon("2024-02-01"))],                      # week of 2024-01-28: beyond the bound
-    ]
-    scratch = tempfile.mkdtemp(prefix="stream-late-")
-    parts = _write_visit_files(spark, os.path.join(scratch, "parts"), batches)
+def test_days_keep_their_track_when_a_track_is_added(spark):
+    from builders import BRANCH, BRANCH_TYPES, LESSONS, TRACK_NAMES, TRACKS, lesson, make_sources, noon
+    fixed = dict(branch=BRANCH, branch_types=BRANCH_TYPES, lessons_mapping=LESSONS,
+                 users_new=[(u, "ann", "lee", "x@example.org", noon("2023-01-01"), 10) for u in (1, 2)])
+    before = make_sources(spark, track_name=TRACK_NAMES, tracks=TRACKS, **fixed)
+    after = make_sources(spark, track_name=[*TRACK_NAMES, (4, "Art")], tracks=[*TRACKS, (4, 4, 1, 1)], **fixed)
+    scratch = tempfile.mkdtemp(prefix="stream-tracks-")
+    parts = _write_visit_files(spark, os.path.join(scratch, "parts"), [
+        [(1, 2, lesson(5), noon("2024-04-10")), (2, 1, lesson(5), noon("2024-04-10"))],
+        [(1, 4, lesson(4), noon("2024-04-10")), (2, 4, lesson(5), noon("2024-04-10"))]])
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
+    params = ReportParams(as_of="2024-04-24")
     _stage(parts, 1, inbox)
-    run_weekly_active(spark, inbox, src, params, os.path.join(scratch, "w"), lateness="14 days")
-    run_daily_activity(spark, inbox, src, params, os.path.join(scratch, "d"), lateness="14 days")
+    run_daily_activity(spark, inbox, before, params, os.path.join(scratch, "d"))
     _stage(parts, 2, inbox)
-    weekly = run_weekly_active(spark, inbox, src, params, os.path.join(scratch, "w"), lateness="14 days")
-    daily = run_daily_activity(spark, inbox, src, params, os.path.join(scratch, "d"), lateness="14 days")
-    assert sorted((str(r.week_start), r.active_users) for r in weekly.collect()) == [
-        ("2024-03-31", 1), ("2024-04-07", 1)]
-    assert sorted((r.user_id, str(r.lesson_date), r.lesson_no) for r in daily.collect()) == [
-        (1, "2024-04-10", 5), (2, "2024-04-03", 3)]
-
-
-def test_wide_lateness_bound_changes_nothing(spark, sf001):
-    src = load_sources(spark, sf001, STATIC_TABLES)
-    params = ReportParams()
-    scratch = tempfile.mkdtemp(prefix="stream-wide-")
-    parts = _parts(spark, sf001, os.path.join(scratch, "parts"))
-    inbox = os.path.join(scratch, "inbox")
-    os.makedirs(inbox)
-    _stage(parts, 3, inbox)
-    weekly = run_weekly_active(spark, inbox, src, params, os.path.join(scratch, "w"),
-                               max_files_per_trigger=1, lateness="100000 days")
-    assert_same_rows(weekly, duck_views(sf001), reference_sql("streaming_weekly_active", params))
+    daily = run_daily_activity(spark, inbox, after, params, os.path.join(scratch, "d"))
+    assert sorted((r.user_id, r.track, r.lesson_no) for r in daily.collect()) == [(1, "Web", 5), (2, "Art", 5)]
