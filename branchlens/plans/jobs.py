@@ -15,7 +15,9 @@ from branchlens.operators import activity as act_ops
 from branchlens.operators import audit as audit_ops
 from branchlens.operators import directory as dir_ops
 from branchlens.operators import engagement as eng_ops
+from branchlens.operators import lessons as lesson_ops
 from branchlens.operators import progress as prog_ops
+from branchlens.operators import sessions as session_ops
 from branchlens.operators import summary as sum_ops
 from branchlens.operators import trend as trend_ops
 from branchlens.operators import weeks as week_ops
@@ -291,3 +293,24 @@ def lesson_dropoff_points(spark: SparkSession, source_dir: str, params: ReportPa
 def branch_peak_days(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
     """The busiest days of each branch and their active learners."""
     return eng_ops.branch_peak_days(activity_table(spark, source_dir, params, with_roles=False))
+
+
+def track_completion(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Per track, learners who reached its last lesson in the range, and the
+    weeks it took them."""
+    return lesson_ops.track_completion(_sources(spark, source_dir, VISIT_TABLES + ("lesson_tracks",)), _p(params))
+
+
+def lesson_track_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits opened under another track than the lesson's own."""
+    return lesson_ops.lesson_track_conflicts(_sources(spark, source_dir, ("lessons_followup", "tracks", "lesson_tracks")))
+
+
+def weekly_study_time(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
+                      output_dir: str | None = None) -> DataFrame:
+    """Study sessions, learners and time per branch and week.  The run folder
+    keeps the sessions, one row each (``sessions``)."""
+    p = _p(params)
+    out = output_dir or run_dir(spark, "weekly_study_time")
+    sessions = session_ops.study_sessions(_sources(spark, source_dir, VISIT_TABLES), p)
+    return session_ops.weekly_study_time(materialize(sessions, path_join(out, "sessions")), p)

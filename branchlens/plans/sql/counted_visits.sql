@@ -4,7 +4,8 @@ SELECT f.userid_connect AS user_id,
        CAST(timezone('${tz}', to_timestamp(f."timestamp")) AS DATE) AS lesson_date,
        lm.serial_number AS lesson_no,
        tn.track_name AS track,
-       b.id AS branch_id
+       b.id AS branch_id,
+       f."timestamp" AS visited_at
 FROM lessons_followup f
 JOIN users_new u ON u.userid_connect = f.userid_connect
 JOIN branch b ON b.id = u.branch_id

@@ -37,6 +37,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         ("track_id_connect", LongType()), ("track_name", LongType()),
         ("track_category", IntegerType()), ("track_type", IntegerType())),
     "track_name": _schema(("id", LongType()), ("track_name", StringType())),
+    # the track each lesson belongs to; track_name refers to track_name.id
+    "lesson_tracks": _schema(("lesson_id_connect", LongType()), ("track_name", LongType())),
     # one row per role grant; a user can hold several
     "mdl_role_assignments": _schema(
         ("userid", LongType()), ("roleid", LongType()), ("timemodified", LongType())),
@@ -51,6 +53,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 # their rows used before broadcasting them.
 DIMENSION_ROW_BOUNDS: dict[str, int] = {
     "lessons_mapping": 1_000_000,
+    "lesson_tracks": 1_000_000,
     "branch": 1_000_000,
     "branch_types": 100_000,
     "tracks": 1_000_000,

@@ -74,25 +74,22 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *, dbtable: str |
 
 
 def read_directory_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read the mailing directory delivered as a JSON array of objects.
+    """Read the mailing directory delivered as one JSON array of objects.
 
     Ids are read as text whatever their JSON type, so that malformed ones
     survive to be reported; the type code is read as text and parsed with
     ``try_cast`` so that a bad value becomes NULL instead of failing the run.
+    Unknown members are ignored and absent ones are NULL.  A document that is
+    cut off or is no array fails the run.  The directory has one object per
+    branch, so one task parses the whole document.
     """
-    raw = (spark.read.option("multiLine", True).option("primitivesAsString", True)
-           .json(path))
-    cols = {c.lower(): c for c in raw.columns}
-
-    def pick(name: str):
-        return F.col(f"`{cols[name]}`") if name in cols else F.lit(None).cast("string")
-
-    return raw.select(
-        pick("id").cast("string").alias("id"),
-        pick("branch_name").cast("string").alias("branch_name"),
-        pick("branch_email").cast("string").alias("branch_email"),
-        pick("branch_type").try_cast("int").alias("branch_type"),
-    )
+    members = ("id", "branch_name", "branch_email", "branch_type")
+    # an empty file has no row, but must fail like any other broken document
+    document = spark.read.text(path, wholetext=True).agg(F.coalesce(F.first("value"), F.lit("")).alias("value")).select(F.ltrim(F.regexp_replace("value", "^\\ufeff?\\s+|^\\ufeff", "")).alias("json"))
+    checked = F.when(F.col("json").startswith("["), F.col("json")).otherwise(
+        F.raise_error(F.lit("the branch directory is not a JSON array")))
+    parsed = F.from_json(checked, "array<struct<" + ",".join(f"{m}:string" for m in members) + ">>", {"mode": "FAILFAST"})
+    return document.select(F.inline(parsed)).select(*members[:3], F.col("branch_type").try_cast("int").alias("branch_type"))
 
 
 @dataclass

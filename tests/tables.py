@@ -19,7 +19,7 @@ def data_root() -> str:
 
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in ALL_SOURCES:
+    for table in (*ALL_SOURCES, "lesson_tracks"):
         path = os.path.join(folder, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from branchlens.operators import engagement
+from branchlens.operators import engagement, lessons, sessions
 from branchlens.operators.activity import build_activity, daily_top_lesson
 from branchlens.operators.directory import delivery_manifest, directory_entries
 from branchlens.operators.roles import highest_role
@@ -262,3 +262,23 @@ def test_largest_lesson_number_keeps_its_row(spark):
         (1, "Web", most), (2, "Python", 16_777_216), (3, "Data", 0)]
     funnel = engagement.lesson_reach_funnel(days.where("user_id = 3"))
     assert funnel.collect() == []
+
+
+def test_track_completion_counts_weeks_from_the_first_day(spark):
+    src = sources(spark, [(1, 1, lesson(1), noon("2023-12-30")), (1, 1, lesson(3), noon("2024-02-05")),  # six Sundays later
+                          (2, 1, lesson(3), noon("2024-02-05")), (2, 1, lesson(4), noon("2024-03-05")),
+                          (3, 1, lesson(2), noon("2024-02-05")), (3, 2, lesson(1), noon("2024-02-06")),
+                          (4, 1, lesson(3), noon("2023-06-01")), (4, 1, lesson(3), noon("2024-02-05"))],
+                  users=[user(n) for n in (1, 2, 3, 4)], lesson_tracks=[(lesson(2), 1), (lesson(3), 1), (lesson(9), None)])
+    rows = {r.track: tuple(r)[1:] for r in lessons.track_completion(src, PARAMS).collect()}
+    assert rows == {"Python": (3, 4, 2, 3.0), "Web": (None, 1, 0, None)}
+
+
+def test_sessions_cross_hours_and_midnight(spark):
+    start = noon("2024-02-05") + 11 * 3600  # 23:00
+    visits = [start, start, start + 1800, start + 3600, start + 5400, start + 5400 + 1801]
+    src = sources(spark, [(1, 1, lesson(1), t) for t in visits])
+    found = sessions.study_sessions(src, PARAMS)
+    assert sorted((r.started_at - start, r.ended_at - start) for r in found.collect()) == [(0, 5400), (7201, 7201)]
+    week = sessions.weekly_study_time(found, PARAMS).where("sessions > 0").collect()
+    assert [(str(r.week_start), r.sessions, r.learners, r.study_seconds) for r in week] == [("2024-02-04", 2, 1, 5400)]

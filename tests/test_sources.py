@@ -7,10 +7,12 @@ import os
 import tempfile
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from branchlens.plans.snapshot import source_snapshot
-from branchlens.sources.schemas import SOURCE_SCHEMAS
+from branchlens.sources.schemas import ALL_SOURCES
 from branchlens.sources.tables import (SchemaMismatchError, load_sources, read_directory_json,
                                        read_jdbc_table)
 
@@ -18,13 +20,13 @@ from branchlens.sources.tables import (SchemaMismatchError, load_sources, read_d
 def test_snapshot_counts_every_row(spark, sf001):
     got = dict(source_snapshot(spark, sf001).collect())
     src = load_sources(spark, sf001)
-    assert got == {t: src[t].count() for t in SOURCE_SCHEMAS}
+    assert got == {t: src[t].count() for t in ALL_SOURCES}
 
 
 def test_mismatched_source_fails_and_writes_nothing(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="mismatch-")
     src = load_sources(spark, sf001)
-    for t in SOURCE_SCHEMAS:
+    for t in ALL_SOURCES:
         df = src[t]
         if t == "tracks":
             df = df.withColumn("track_type", F.col("track_type").cast("string"))
@@ -59,6 +61,22 @@ def test_directory_json_round_trip(spark):
                                        (" 12a", "Typo", None, None)]
 
 
+@pytest.mark.parametrize("document", ['{"id": 1}', '[{"id": 1}, {"id"', '[{"id": 1}', "", "null", "<html>"])
+def test_broken_directory_documents_fail(spark, document):
+    path = os.path.join(tempfile.mkdtemp(prefix="directory-broken-"), "directory.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(document)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_directory_json(spark, path).collect()
+
+
+def test_empty_directory_array_has_no_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="directory-empty-"), "directory.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(" \n[ ]")
+    assert read_directory_json(spark, path).collect() == []
+
+
 def test_partitioned_jdbc_read(spark, sf001):
     url = "jdbc:derby:memory:branchlens_tests;create=true"
     branch = load_sources(spark, sf001, ("branch",))["branch"]
