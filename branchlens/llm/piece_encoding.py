@@ -26,7 +26,8 @@ from branchlens.llm.tokens import tokenizer_dir
 
 SPACE = "▁"
 _STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-_MOST_KNOWN = 1 << 18
+_MOST_KNOWN = 3 << 18  # about 100 MB
+_MOST_PAIRS = 1 << 19
 
 
 @functools.cache
@@ -85,7 +86,7 @@ class PieceTransducer(dict):
         """Whether the arc from one piece to the other has a finite weight."""
         found = self.beside.get((left, right))
         if found is None:
-            if len(self.beside) >= 2 * _MOST_KNOWN:
+            if len(self.beside) >= _MOST_PAIRS:
                 self.beside.clear()
             found = self.beside[left, right] = not left or self.merged(left + right) == [left, right]
         return found
