@@ -20,7 +20,12 @@ AUDIT_REASONS = ("no_time", "out_of_range", "unknown_user", "unknown_branch",
                  "excluded_branch_type", "unknown_lesson", "excluded_track", "qualifies")
 
 
-def _visit_outcome(src: SourceTables, params: ReportParams) -> DataFrame:
+def _in_time(params: ReportParams) -> F.Column:
+    """NULL without a time, else whether the day lies in the range."""
+    return epoch_to_date("timestamp", params.tz).between(F.lit(params.range_start), F.lit(params.as_of))
+
+
+def _visit_outcome(src: SourceTables, params: ReportParams, visits: DataFrame) -> DataFrame:
     lessons = (src.dim("lessons_mapping")
                .select("lesson_id_connect", F.col("serial_number").isNotNull().alias("_lesson_ok")))
     tracks = src.dim("tracks").select(
@@ -28,13 +33,9 @@ def _visit_outcome(src: SourceTables, params: ReportParams) -> DataFrame:
         (~F.col("track_category").isin(list(params.excluded_track_categories))
          & ~F.col("track_type").isin(list(params.excluded_track_types))
          & ~F.col("track_id_connect").isin(list(params.excluded_track_ids))).alias("_track_ok"))
-    v = src["lessons_followup"]
-    day = epoch_to_date("timestamp", params.tz)
-    v = (v.join(lessons, "lesson_id_connect", "left")
-         .join(tracks, v["track_id_connect"] == tracks["_track_id"], "left"))
-    outcome = (F.when(F.col("timestamp").isNull(), "no_time")
-               .when(~day.between(F.lit(params.range_start), F.lit(params.as_of)), "out_of_range")
-               .when(~F.coalesce(F.col("_lesson_ok"), F.lit(False)), "unknown_lesson")
+    v = visits.join(lessons, "lesson_id_connect", "left")
+    v = v.join(tracks, v["track_id_connect"] == tracks["_track_id"], "left")
+    outcome = (F.when(~F.coalesce(F.col("_lesson_ok"), F.lit(False)), "unknown_lesson")
                .when(~F.coalesce(F.col("_track_ok"), F.lit(False)), "excluded_track")
                .otherwise("qualifies"))
     return v.select(F.col("userid_connect").alias("user_id"), outcome.alias("visit_outcome"))
@@ -58,11 +59,11 @@ def _user_outcome(src: SourceTables, params: ReportParams) -> DataFrame:
 def visit_quality_audit(src: SourceTables, params: ReportParams) -> DataFrame:
     """One row per reason, all eight present; visits sum to the number of
     rows of ``lessons_followup``."""
-    visits = _visit_outcome(src, params)
-    early = F.col("visit_outcome").isin("no_time", "out_of_range")
-    decided = (visits.where(early).groupBy(F.col("visit_outcome").alias("reason"))
-               .agg(F.count("*").alias("visits")))
-    per_user = (visits.where(~early).groupBy("user_id", "visit_outcome")
+    visits, in_time = src["lessons_followup"], _in_time(params)
+    early = F.when(F.col("timestamp").isNull(), "no_time").when(~in_time, "out_of_range")
+    decided = (visits.select(early.alias("reason")).where(F.col("reason").isNotNull())
+               .groupBy("reason").agg(F.count("*").alias("visits")))
+    per_user = (_visit_outcome(src, params, visits.where(early.isNull())).groupBy("user_id", "visit_outcome")
                 .agg(F.count("*").alias("visits")))
     users = _user_outcome(src, params)
     joined = per_user.join(users, "user_id", "left")

@@ -226,20 +226,18 @@ def weekly_retention(activity: DataFrame, params: ReportParams) -> DataFrame:
     Each learner's active weeks form a bounded set; every week of the set is
     checked for its successor in the same set, so no self-join is needed."""
     weeks = report_weeks(params)
-    w = _active_week_indexes(activity, params)
-    pairs = w.select("branch_id", F.explode("weeks").alias("idx"), "weeks").select(
+    act = with_weeks(activity.select("branch_id", "user_id", "lesson_date"), params)
+    index = (F.array_position(weeks_array(weeks), F.col("week_start")) - 1).cast("int")
+    # Lead-in days count as week -1, so that a branch seen only there keeps its rows.
+    learners = (act.groupBy("branch_id", "user_id")
+                .agg(F.collect_set(F.coalesce(index, F.lit(-1))).alias("weeks")))
+    pairs = learners.select("branch_id", F.explode("weeks").alias("idx"), "weeks").select(
         "branch_id", "idx", F.array_contains("weeks", F.col("idx") + 1).cast("int").alias("again"))
-    starts = weeks_array(weeks)
-    counts = (pairs.where(F.col("idx") < len(weeks) - 1)
-              .groupBy("branch_id", "idx")
+    counts = (pairs.groupBy("branch_id", "idx")
               .agg(F.count("*").alias("active_users"), F.sum("again").alias("retained_users"))
-              .select("branch_id", F.element_at(starts, F.col("idx") + 1).alias("week_start"),
+              .select("branch_id", F.when(F.col("idx") >= 0, F.get(weeks_array(weeks), F.col("idx"))).alias("week_start"),
                       "active_users", "retained_users"))
-    branches = activity.select("branch_id").distinct().select(
-        "branch_id", F.lit(None).cast("date").alias("week_start"),
-        F.lit(None).cast("long").alias("active_users"), F.lit(None).cast("long").alias("retained_users"))
-    filled = fill_weeks(counts.unionByName(branches), ["branch_id"],
-                        {"active_users": 0, "retained_users": 0}, params)
+    filled = fill_weeks(counts, ["branch_id"], {"active_users": 0, "retained_users": 0}, params)
     rate = F.when(F.col("active_users") > 0, F.col("retained_users") / F.col("active_users"))
     return (filled.where(F.col("week_start") < F.lit(weeks[-1]) if weeks else F.lit(False))
             .select("branch_id", "week_start", F.col("active_users").cast("bigint"),

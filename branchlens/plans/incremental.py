@@ -1,6 +1,6 @@
 """Keeping stored report data current as visits arrive late.
 
-``merge_activity`` folds a batch of newly arrived visits into a stored
+``upsert_activity`` folds a batch of newly arrived visits into a stored
 activity table.  A day's row is the best visit of that day; the best of all
 visits is the better of the stored row and the batch's best, so only the
 days the batch touches are compared, and merging the same batch again
@@ -14,45 +14,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from branchlens.operators.activity import ACTIVITY_COLUMNS, build_activity
 from branchlens.params import ReportParams
+from branchlens.session import cut_lineage
 from branchlens.sources.tables import SourceTables
 
 DAY_KEY = ["user_id", "lesson_date"]
 SUMMARY_KEY = ["branch_id", "is_total", "series", "week_start"]
 
 
-def merge_activity(stored: DataFrame, batch_visits: DataFrame, src: SourceTables,
-                   params: ReportParams) -> DataFrame:
-    """The activity table over the stored visits plus ``batch_visits``.
-
-    Rows of days the batch does not touch pass through unchanged; for the
-    touched days the stored row and the batch's row compete on the highest
-    lesson, then the track name (named before unnamed).  Equal on both,
-    the two rows are the same row."""
-    batch = build_activity(src, params, visits=batch_visits)
-    touched = batch.select(*DAY_KEY)
-    untouched = stored.join(touched, DAY_KEY, "left_anti")
+def merge_activity(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The better row per learner and day of two activity tables: the highest
+    lesson, then the track name (named before unnamed).  Equal on both, the
+    two rows are the same row."""
     rest = [c for c in ACTIVITY_COLUMNS if c not in DAY_KEY]
-    contenders = stored.join(touched, DAY_KEY, "left_semi").unionByName(batch)
     # at most two contenders per day
-    best = (contenders.groupBy(*DAY_KEY)
-            .agg(F.min(F.struct((-F.col("lesson_no")).alias("_neg"),
+    best = (stored.select(*ACTIVITY_COLUMNS).unionByName(batch).groupBy(*DAY_KEY)
+            .agg(F.min(F.struct((-F.col("lesson_no").cast("long")).alias("_neg"),
                                 F.col("track").isNull().alias("_no_track"),
-                                *[F.col(c) for c in rest])).alias("_b"))
-            .select(*DAY_KEY, *[F.col(f"_b.{c}").alias(c) for c in rest]))
-    return untouched.unionByName(best).select(*ACTIVITY_COLUMNS)
-
-
-def upsert_activity(spark: SparkSession, stored_path: str, batch_visits: DataFrame, src: SourceTables,
-                    params: ReportParams, output_path: str) -> DataFrame:
-    """Writes the merge of the table at ``stored_path`` and the batch as a
-    new version at ``output_path`` and returns it read back.  The stored
-    version is left as it is, so a failed merge can simply be rerun."""
-    merged = merge_activity(spark.read.parquet(stored_path), batch_visits, src, params)
-    merged.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+                                F.col("track"), F.struct(*rest).alias("_row"))).alias("_b")))
+    return best.select(*DAY_KEY, *[F.col(f"_b._row.{c}").alias(c) for c in rest]).select(*ACTIVITY_COLUMNS)
+
+
+def write_activity_by_day(activity: DataFrame, path: str) -> None:
+    """Writes an activity table partitioned by day, replacing the days it has."""
+    (activity.repartition("lesson_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("lesson_date").parquet(path))
+
+
+def read_activity_by_day(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*ACTIVITY_COLUMNS)
+
+
+def upsert_activity(spark: SparkSession, path: str, batch_visits: DataFrame, src: SourceTables,
+                    params: ReportParams) -> DataFrame:
+    """Merges a batch of visits into the table that ``write_activity_by_day``
+    keeps at ``path``, and returns the table.
+
+    Only the days that the batch touches are read and written anew; the range
+    of a report bounds their number.  Each day is replaced whole at commit, so
+    a failed merge can simply be rerun, and a repeated one changes nothing."""
+    batch = cut_lineage(build_activity(src, params, visits=batch_visits))
+    days = [r["lesson_date"] for r in batch.select("lesson_date").distinct().collect()]
+    stored = read_activity_by_day(spark, path, batch.schema)
+    if days:
+        # written first, as the days are read from the folder that they replace
+        write_activity_by_day(cut_lineage(merge_activity(stored.where(F.col("lesson_date").isin(days)), batch)), path)
+        spark.catalog.refreshByPath(path)
+    return read_activity_by_day(spark, path, batch.schema)
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:

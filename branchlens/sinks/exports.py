@@ -21,8 +21,9 @@ VISIT_TABLES = ("lessons_followup", "users_new", "lessons_mapping", "branch", "b
 
 def read_branch_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads a per-branch CSV export back, all values as text, with the
-    branch id from the folder name.  An export without branches has no rows."""
-    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField("branch_id", IntegerType())])
+    branch id from the folder name.  The unnamed first column is ``_c0``.  An
+    export without branches has no rows."""
+    schema = StructType([StructField(c, StringType()) for c in ("_c0", *columns[1:])] + [StructField("branch_id", IntegerType())])
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
