@@ -97,8 +97,8 @@ def license_scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, l
     held = places.where(F.col("word").isin(vocabulary)).select("file", "place", "word")
 
     frequency = held.groupBy("word", "file").agg(F.lit(1)).groupBy("word").agg(F.count("*").alias("files"))  # one row per indexed word
-    weighed = (postings.join(F.broadcast(frequency), "word", "left").crossJoin(F.broadcast(files.agg(F.count("*").alias("all"))))
-               .withColumn("weight", F.log((F.col("all") + 1) / (F.coalesce("files", F.lit(0)) + 0.5))))
+    weighed = (postings.join(F.broadcast(frequency), "word", "left")
+               .withColumn("weight", F.log((files.count() + 1) / (F.coalesce("files", F.lit(0)) + 0.5))))
     of_template = Window.partitionBy("template")
     weighed = (weighed.withColumn("share", F.col("weight") / F.sum("weight").over(of_template))
                .withColumn("keys", F.count_if("key").over(of_template))

@@ -18,6 +18,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlens.llm.columns import unused_name
 from branchlens.session import cut_lineage
 
 
@@ -90,13 +91,14 @@ def trigram_query(pattern: str) -> list[frozenset[str]] | None:
 
 
 def _with_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame, list[Column]]:
-    """Adds ``postings``, the numbers of the needed trigrams that a text has, and
-    gives for each rule whether the text must be searched."""
+    """Adds a column of postings, the numbers of the needed trigrams that a text
+    has, and gives for each rule whether the text must be searched."""
+    low, postings = unused_name(docs, "low"), unused_name(docs, "postings")
     queries = [trigram_query(rule.pattern) for rule in rules]
     grams = sorted({gram for query in queries for grams in query or () for gram in grams})
-    docs = (docs.withColumn("low", F.lower("text"))
-            .withColumn("postings", F.array_compact(F.array(*[F.when(F.contains("low", F.lit(gram)), F.lit(i)) for i, gram in enumerate(grams)]))).drop("low"))
-    has = {gram: F.array_contains("postings", i) for i, gram in enumerate(grams)}
+    docs = (docs.withColumn(low, F.lower("text"))
+            .withColumn(postings, F.array_compact(F.array(*[F.when(F.contains(F.col(low), F.lit(gram)), F.lit(i)) for i, gram in enumerate(grams)]))).drop(low))
+    has = {gram: F.array_contains(postings, i) for i, gram in enumerate(grams)}
     return docs, [reduce(or_, [reduce(and_, [has[g] for g in sorted(s)]) for s in query]) if query else F.lit(True) for query in queries]
 
 

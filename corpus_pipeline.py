@@ -10,8 +10,10 @@ a lost executor never repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchlens.llm import bin_completion, quality, secrets, simhash, toxicity
+from branchlens.llm.columns import unused_name
 from branchlens.llm.queries import table
 from branchlens.session import run_dir
 
@@ -19,13 +21,15 @@ from branchlens.session import run_dir
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that are more likely toxic than not."""
     grammar = toxicity.train(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return toxicity.with_toxicity(docs, grammar, "_toxicity").where("_toxicity < 0.5").select(docs.columns)
+    score = unused_name(docs, "toxicity")
+    return toxicity.with_toxicity(docs, grammar, score).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def without_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents whose probability of good quality is below 0.3."""
     network = quality.train(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return quality.with_quality(docs, network, "_quality").where("_quality >= 0.3").select(docs.columns)
+    score = unused_name(docs, "quality")
+    return quality.with_quality(docs, network, score).where(F.col(score) >= 0.3).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
