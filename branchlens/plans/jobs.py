@@ -16,6 +16,7 @@ from branchlens.operators import audit as audit_ops
 from branchlens.operators import directory as dir_ops
 from branchlens.operators import engagement as eng_ops
 from branchlens.operators import lessons as lesson_ops
+from branchlens.operators import moves as move_ops
 from branchlens.operators import progress as prog_ops
 from branchlens.operators import sessions as session_ops
 from branchlens.operators import summary as sum_ops
@@ -86,6 +87,14 @@ def branch_summary(spark: SparkSession, source_dir: str, params: ReportParams |
     return sum_ops.branch_summary(activity_table(spark, source_dir, p, with_roles=False), p)
 
 
+def historical_branch_summary(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """The branch summary with each day counted under the branch that the
+    learner belonged to then, so that moves leave past weeks as they were."""
+    p = _p(params)
+    src = _sources(spark, source_dir, VISIT_TABLES + ("branch_moves",))
+    return sum_ops.branch_summary(move_ops.historical_activity(src, p), p)
+
+
 def weekly_max_lesson(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
     """Highest lesson per learner, track and week bucket, in long form."""
     p = _p(params)

@@ -28,6 +28,10 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     # one row per lesson and its position in the track
     "lessons_mapping": _schema(
         ("lesson_id_connect", LongType()), ("serial_number", IntegerType())),
+    # one row per recorded move of a learner out of a branch
+    "branch_moves": _schema(
+        ("move_id", LongType()), ("userid_connect", LongType()),
+        ("from_branch_id", LongType()), ("moved_at", LongType())),
     "branch": _schema(
         ("id", LongType()), ("short_name", StringType()),
         ("branch_type", IntegerType()), ("active", IntegerType())),
