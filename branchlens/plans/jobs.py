@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from branchlens.operators import activity as act_ops
 from branchlens.operators import audit as audit_ops
 from branchlens.operators import directory as dir_ops
+from branchlens.operators import dropout as dropout_ops
 from branchlens.operators import engagement as eng_ops
 from branchlens.operators import lessons as lesson_ops
 from branchlens.operators import moves as move_ops
@@ -292,6 +293,12 @@ def branch_type_track_mix(spark: SparkSession, source_dir: str, params: ReportPa
     return eng_ops.branch_type_track_mix(act, act_ops.branch_type_names(src, p), p)
 
 
+def dropout_risk(spark: SparkSession, source_dir: str, params: ReportParams | None = None, k: int = 4) -> DataFrame:
+    """How likely each learner active in the last ``k`` weeks is to stop, now
+    and, to test the estimate, ``k`` weeks ago."""
+    return dropout_ops.dropout_risk(_sources(spark, source_dir, VISIT_TABLES), _p(params), k)
+
+
 def lesson_dropoff_points(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
                           k: int = 3) -> DataFrame:
     """Learners per track and highest lesson, and how many of them stopped."""
