@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import bin_completion, licenses, piece_encoding, quality, secrets, simhash, token_matrices, topk, toxicity, vector_dedup
+from branchlens.llm import (bin_completion, licenses, piece_encoding, quality, secrets, simhash, token_counts, token_matrices, topk, toxicity,
+                            vector_dedup, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +65,13 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded with a SentencePiece vocabulary, and decoded again."""
     return piece_encoding.encoded(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding vector on the eight leading components, in steps of 1/1024."""
+    return whitening.whitened(table(spark, folder, "embeddings"), components=8, scale=1024, offset=100_000)
+
+
+def tokens_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and whether they are more than 4096."""
+    return token_counts.token_counts(table(spark, folder, "documents"), limit=4096)
