@@ -10,9 +10,13 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from branchlens.functions.dates import epoch_bounds
+from branchlens.operators import accounts as account_ops
 from branchlens.operators import activity as act_ops
 from branchlens.operators import audit as audit_ops
+from branchlens.operators import changes as change_ops
 from branchlens.operators import directory as dir_ops
 from branchlens.operators import dropout as dropout_ops
 from branchlens.operators import engagement as eng_ops
@@ -22,6 +26,7 @@ from branchlens.operators import progress as prog_ops
 from branchlens.operators import sessions as session_ops
 from branchlens.operators import summary as sum_ops
 from branchlens.operators import trend as trend_ops
+from branchlens.operators import versions as version_ops
 from branchlens.operators import weeks as week_ops
 from branchlens.operators.roles import highest_role as highest_role_op
 from branchlens.params import ReportParams
@@ -330,3 +335,33 @@ def weekly_study_time(spark: SparkSession, source_dir: str, params: ReportParams
     out = output_dir or run_dir(spark, "weekly_study_time")
     sessions = session_ops.study_sessions(_sources(spark, source_dir, VISIT_TABLES), p)
     return session_ops.weekly_study_time(materialize(sessions, path_join(out, "sessions")), p)
+
+
+def duplicate_accounts(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """The accounts of people who have several.  The run folder keeps them
+    (``accounts``) and the branches' weekly totals with each person counted
+    once (``weekly_people``)."""
+    p = _p(params)
+    out = output_dir or run_dir(spark, "duplicate_accounts")
+    src = _sources(spark, source_dir, VISIT_TABLES + ("registrations",))
+    accounts = materialize(account_ops.duplicate_accounts(src), path_join(out, "accounts"))
+    activity = act_ops.build_activity(src, p, with_roles=False)
+    materialize(account_ops.weekly_people(activity, accounts, p), path_join(out, "weekly_people"))
+    return accounts
+
+
+def learner_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of every learner's name, email and branch."""
+    return version_ops.learner_versions(_sources(spark, source_dir, ("users_new", "profile_changes", "branch_moves")))
+
+
+def learner_changes(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Learners who joined, or whose name, email or branch differs from the
+    beginning of the range, with what differs."""
+    p = _p(params)
+    src = _sources(spark, source_dir, ("users_new", "profile_changes", "branch_moves"))
+    moment = epoch_bounds(p.range_start, p.as_of, p.tz)[0]
+    joined = F.col("date_joined_lms").isNull() | (F.col("date_joined_lms") <= moment)
+    changes = change_ops.table_changes(version_ops.learners_at(src, moment).where(joined), src["users_new"], ["userid_connect"])
+    return changes.withColumnRenamed("userid_connect", "user_id")

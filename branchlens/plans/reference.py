@@ -12,6 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 from string import Template
 
+from branchlens.functions.dates import epoch_bounds
 from branchlens.operators.weeks import report_weeks, shown_weeks
 from branchlens.params import TOTAL_SERIES, TREND_SERIES, ReportParams
 
@@ -63,6 +64,7 @@ def substitutions(params: ReportParams, **extra) -> dict[str, str]:
                          else "d.branch_email",
         "k": "3",
         "branch_id": "1",
+        "moment": str(epoch_bounds(params.range_start, params.as_of, params.tz)[0]),
         "test_recipient": "reports-test@example.org",
     }
     for column in ("firstname_eng", "lastname_eng", "first_name", "last_name"):
@@ -81,6 +83,7 @@ def reference_sql(name: str, params: ReportParams | None = None, **extra) -> str
     subs["summary"] = "(\n" + summary + "\n)"
     visits = Template((SQL_DIR / "counted_visits.sql").read_text()).substitute(subs)
     subs["counted_visits"] = "(\n" + visits + "\n)"
+    subs["versions"] = "(\n" + (SQL_DIR / "learner_versions.sql").read_text() + "\n)"
     return Template((SQL_DIR / f"{name}.sql").read_text()).substitute(subs)
 
 

@@ -7,7 +7,7 @@ the run (see ``branchlens.sources.tables``).
 
 from __future__ import annotations
 
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
 
@@ -32,6 +32,14 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "branch_moves": _schema(
         ("move_id", LongType()), ("userid_connect", LongType()),
         ("from_branch_id", LongType()), ("moved_at", LongType())),
+    # one row per sign-up form; a person may sign up again under another account
+    "registrations": _schema(
+        ("form_id", LongType()), ("userid_connect", LongType()),
+        ("full_name", StringType()), ("birth_date", DateType())),
+    # one row per change to an account's details, with the value it replaced
+    "profile_changes": _schema(
+        ("change_id", LongType()), ("userid_connect", LongType()), ("field", StringType()),
+        ("old_value", StringType()), ("changed_at", LongType())),
     "branch": _schema(
         ("id", LongType()), ("short_name", StringType()),
         ("branch_type", IntegerType()), ("active", IntegerType())),

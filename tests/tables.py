@@ -20,7 +20,7 @@ def data_root() -> str:
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of every source table stored in the folder."""
     con = duckdb.connect()
-    for table in (*ALL_SOURCES, "lesson_tracks", "branch_moves"):
+    for table in (*ALL_SOURCES, "lesson_tracks", "branch_moves", "registrations", "profile_changes"):
         path = os.path.join(folder, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
