@@ -15,7 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-REACH = 2  # the largest distance of two words that are one edit apart
+
+def reach(sizes_differ: bool) -> int:
+    """The largest distance of two words that are one edit apart."""
+    return 1 if sizes_differ else 2
 
 
 def code_points(words: list[str]) -> np.ndarray:
@@ -83,21 +86,22 @@ def reached(node: Node, places: np.ndarray, rows: np.ndarray, within: int, cross
         yield from reached(part, places, rows[near], within, now[near])
 
 
-def in_range(node: Node, places: np.ndarray, asked: np.ndarray, rows: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (number in ``asked``, number in ``places``) at most REACH apart,
-    looking only into boxes that near.  ``at_once`` bounds the pairs compared together."""
+def in_range(node: Node, places: np.ndarray, asked: np.ndarray, rows: np.ndarray, within: int, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (number in ``asked``, number in ``places``) at most ``within``
+    apart, looking only into boxes that near.  ``at_once`` bounds the pairs
+    compared together."""
     here = asked[rows]
     apart = np.bitwise_count(node.every & ~here) + np.bitwise_count(here & ~node.some)
-    rows = rows[apart <= REACH]
+    rows = rows[apart <= within]
     if not len(rows):
         return
     for part in node.parts:
-        yield from in_range(part, places, asked, rows, at_once)
+        yield from in_range(part, places, asked, rows, within, at_once)
     if node.rows is not None:
         step = max(1, at_once // len(node.rows))
         for start in range(0, len(rows), step):
             some = rows[start:start + step]
-            near, to = np.nonzero(np.bitwise_count(asked[some, None] ^ places[node.rows]) <= REACH)
+            near, to = np.nonzero(np.bitwise_count(asked[some, None] ^ places[node.rows]) <= within)
             if len(near):
                 yield some[near], node.rows[to]
 

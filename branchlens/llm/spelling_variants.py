@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.letter_tree import Node, build, code_points, in_range, leaves, letter_counts, one_edit, reached, REACH
+from branchlens.llm.letter_tree import Node, build, code_points, in_range, leaves, letter_counts, one_edit, reach, reached
 from branchlens.session import cut_lineage
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -27,6 +27,8 @@ LETTERS = "A-Za-zÀ-ÿ"
 _MOST_WAITING = 1 << 18
 #: Letters of the words that one tree holds.  Memory and time of a task follow from it.
 _TREE_LETTERS = 1 << 21
+#: Tasks that share the words which search one tree; each builds the tree.
+_SEARCHERS = 4
 _LEAF = 128
 
 
@@ -55,6 +57,9 @@ def word_counts(docs: DataFrame, shortest: int, fewest: int) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
 
 
+_TREE = ["size", "cell", "tile", "searcher"]
+
+
 class WordIndex:
     """The words of one length, searched by words of about that length."""
 
@@ -70,36 +75,38 @@ class WordIndex:
         one edit away, and the number of the best; a number past the last if none is."""
         letters = code_points(list(asked["word"])).reshape(len(asked), -1)
         found, best = np.zeros(len(asked), np.int64), np.full(len(asked), len(self.words))
-        size = letters.shape[1]
-        if abs(size - self.letters.shape[1]) <= 1:
-            for rows, to in in_range(self.tree, self.places, asked["place"].to_numpy().view(np.uint64), np.arange(len(asked)), max(1, (1 << 23) // size)):
-                pair = letters[rows], self.letters[to]
-                right = one_edit(*(pair if size <= self.letters.shape[1] else pair[::-1]))
-                found += np.bincount(rows[right], minlength=len(asked))
-                np.minimum.at(best, rows[right], to[right])
+        size, own_size = letters.shape[1], self.letters.shape[1]
+        places = asked["place"].to_numpy().view(np.uint64)
+        for rows, to in in_range(self.tree, self.places, places, np.arange(len(asked)), reach(size != own_size), max(1, (1 << 23) // size)):
+            pair = letters[rows], self.letters[to]
+            right = one_edit(*(pair if size <= own_size else pair[::-1]))
+            np.add.at(found, rows[right], 1)
+            np.minimum.at(best, rows[right], to[right])
         return found, best
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Searches tree after tree.  Rows come sorted by tree, and each tree's
-    own words before those that ask, so only one tree is held at a time."""
+    own words before those that ask, so only one tree is held at a time.
+
+    Every word asks its own tree, so that results without near words are
+    needed only from words of the tree's length."""
     at, own, index = None, [], None
     for batch in batches:
-        for key, part in batch.groupby(["size", "cell", "tile"], sort=False):
+        for key, part in batch.groupby(_TREE, sort=False):
             if key != at:
                 at, own, index = key, [], None
             if not part["asks"].all():
                 own.append(part[~part["asks"]])
-            for _, asked in part[part["asks"]].groupby(part["word"].str.len()):
-                result = asked[["word", "n"]].assign(n_near=0, form=None, form_n=None)
+            for length, asked in part[part["asks"]].groupby(part["word"].str.len()):
                 if own:
                     index = index or WordIndex(pd.concat(own))
                     found, best = index.near(asked)
                     some = np.flatnonzero(found)
                     forms, counts = np.full(len(asked), None, object), np.full(len(asked), None, object)
                     forms[some], counts[some] = index.words[best[some]], index.n[best[some]]
-                    result = result.assign(n_near=found, form=forms, form_n=counts)
-                yield result
+                    result = asked[["word", "n"]].assign(n_near=found, form=forms, form_n=counts)
+                    yield result if length == key[0] else result.iloc[some]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -136,13 +143,15 @@ def near_words(words: DataFrame) -> DataFrame:
     for (size, cell), n in tiles.items():
         parts = F.when((F.col("size") == size) & (F.col("cell") == cell), n).otherwise(parts)
 
-    columns = ["size", "cell", "tile", "asks", "word", "n", "place"]
-    kept = own.withColumn("tile", F.pmod(F.xxhash64("word"), parts).cast("int")).withColumn("asks", F.lit(False))
-    asking = (words.withColumn("cell", F.explode(cells_within(REACH)("place")))
-              .withColumn("size", F.explode(F.array(*[F.col("size") + d for d in (-1, 0, 1)])))
-              .withColumn("tile", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("asks", F.lit(True)))
-    found = (kept.select(columns).unionByName(asking.select(columns)).repartition("size", "cell", "tile")
-             .sortWithinPartitions("size", "cell", "tile", "asks")
+    columns = [*_TREE, "asks", "word", "n", "place"]
+    kept = (own.withColumn("tile", F.pmod(F.xxhash64("word"), parts).cast("int"))
+            .withColumn("searcher", F.explode(F.sequence(F.lit(0), F.lit(_SEARCHERS - 1)))).withColumn("asks", F.lit(False)))
+    same = words.withColumn("cell", F.explode(cells_within(reach(False))("place")))
+    other = (words.withColumn("cell", F.explode(cells_within(reach(True))("place")))
+             .withColumn("size", F.explode(F.array(F.col("size") - 1, F.col("size") + 1))))
+    asking = (same.unionByName(other).withColumn("tile", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .withColumn("searcher", F.pmod(F.xxhash64("word", "size"), F.lit(_SEARCHERS)).cast("int")).withColumn("asks", F.lit(True)))
+    found = (kept.select(columns).unionByName(asking.select(columns)).repartition(*_TREE).sortWithinPartitions(*_TREE, "asks")
              .mapInPandas(_search, "word string, n long, n_near long, form string, form_n long"))
     best = F.min(F.when(F.col("form").isNotNull(), F.struct((-F.col("form_n")).alias("n"), "form")))
     return (found.groupBy("word").agg(F.max("n").alias("n"), F.sum("n_near").alias("n_near"), best.alias("best"))

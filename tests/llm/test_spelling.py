@@ -72,5 +72,5 @@ def test_distance_never_exceeds_the_reach_for_one_edit():
     words = list(made_up_words(300))
     places = letter_tree.letter_counts(words)
     apart = np.bitwise_count(places[:, None] ^ places)
-    assert all(apart[i, j] <= letter_tree.REACH for i in range(len(words)) for j in range(i) if one_edit(words[i], words[j]))
+    assert all(apart[i, j] <= letter_tree.reach(len(words[i]) != len(words[j])) for i in range(len(words)) for j in range(i) if one_edit(words[i], words[j]))
     assert Counter(len(leaf.rows) for leaf in letter_tree.leaves(letter_tree.build(places, np.arange(len(words)), 16)))[0] == 0
