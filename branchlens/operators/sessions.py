@@ -12,8 +12,10 @@ from branchlens.operators.weeks import with_weeks
 from branchlens.params import ReportParams
 from branchlens.sources.tables import SourceTables
 
+SESSION_GAP = 1800  # seconds without a visit that end a session
 
-def _joined(parts: DataFrame, within: list[str], gap: int) -> DataFrame:
+
+def joined_parts(parts: DataFrame, within: list[str], gap: int) -> DataFrame:
     """Parts (started_at, ended_at) merged where each begins at most ``gap``
     seconds after the one before."""
     order = Window.partitionBy(*within).orderBy("started_at")
@@ -24,7 +26,7 @@ def _joined(parts: DataFrame, within: list[str], gap: int) -> DataFrame:
             .drop("_number"))
 
 
-def study_sessions(src: SourceTables, params: ReportParams, gap: int = 1800) -> DataFrame:
+def study_sessions(src: SourceTables, params: ReportParams, gap: int = SESSION_GAP) -> DataFrame:
     """One row per session of qualifying visits: user_id, branch_id,
     started_at, ended_at (epoch seconds).
 
@@ -34,8 +36,8 @@ def study_sessions(src: SourceTables, params: ReportParams, gap: int = 1800) ->
     visits = visit_days(src, params).select(
         "user_id", F.floor(F.col("visited_at") / 3600).alias("hour"),
         F.col("visited_at").alias("started_at"), F.col("visited_at").alias("ended_at")).distinct()
-    by_hour = _joined(visits, ["user_id", "hour"], gap).drop("hour")
-    return (_joined(by_hour, ["user_id"], gap)
+    by_hour = joined_parts(visits, ["user_id", "hour"], gap).drop("hour")
+    return (joined_parts(by_hour, ["user_id"], gap)
             .join(eligible_users(src, params).select("user_id", "branch_id"), "user_id")
             .select("user_id", "branch_id", "started_at", "ended_at"))
 
@@ -51,3 +53,27 @@ def weekly_study_time(sessions: DataFrame, params: ReportParams) -> DataFrame:
     zero = F.lit(0).cast("long")
     return (fill_weeks(counts, ["branch_id"], {"sessions": 0, "learners": 0, "study_seconds": 0}, params)
             .select("branch_id", "week_start", *[(F.col(c) + zero).alias(c) for c in ("sessions", "learners", "study_seconds")]))
+
+
+def peak_concurrency(sessions: DataFrame, params: ReportParams) -> DataFrame:
+    """The most learners who studied at once, per branch and reporting week, and
+    when there first were as many (``reached_at``, epoch seconds).  Weeks in
+    which no session began have no row.
+
+    Only a session's start can raise the number, which is a running sum of starts
+    less ends.  It is summed within each hour, on top of the sum of all hours
+    before, so that a branch with many sessions is spread over many tasks."""
+    change = F.explode(F.array(F.struct(F.col("started_at").alias("at"), F.lit(1).alias("began"), F.lit(0).alias("over")),
+                               F.struct((F.col("ended_at") + 1).alias("at"), F.lit(0).alias("began"), F.lit(1).alias("over"))))
+    moments = (sessions.select("branch_id", change.alias("change")).select("branch_id", "change.*")
+               .groupBy("branch_id", "at").agg(F.sum("began").alias("began"), F.sum(F.col("began") - F.col("over")).alias("more"))
+               .withColumn("hour", F.floor(F.col("at") / 3600)))
+    hours = moments.groupBy("branch_id", "hour").agg(F.sum("more").alias("more"))
+    before = Window.partitionBy("branch_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("branch_id", "hour", F.coalesce(F.sum("more").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("branch_id", "hour").orderBy("at")
+    levels = (moments.join(carried, ["branch_id", "hour"]).withColumn("learners", F.col("carried") + F.sum("more").over(within))
+              .where("began > 0").withColumn("lesson_date", epoch_to_date("at", params.tz)))
+    peak = F.max(F.struct("learners", (-F.col("at")).alias("before")))
+    return (with_weeks(levels, params).where("week_start is not null").groupBy("branch_id", "week_start").agg(peak.alias("peak"))
+            .select("branch_id", "week_start", "peak.learners", (-F.col("peak.before")).alias("reached_at")))

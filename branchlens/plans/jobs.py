@@ -365,3 +365,13 @@ def learner_changes(spark: SparkSession, source_dir: str, params: ReportParams |
     joined = F.col("date_joined_lms").isNull() | (F.col("date_joined_lms") <= moment)
     changes = change_ops.table_changes(version_ops.learners_at(src, moment).where(joined), src["users_new"], ["userid_connect"])
     return changes.withColumnRenamed("userid_connect", "user_id")
+
+
+def peak_concurrency(spark: SparkSession, source_dir: str, params: ReportParams | None = None,
+                     output_dir: str | None = None) -> DataFrame:
+    """The most learners studying at once per branch and week.  The run folder
+    keeps the sessions (``sessions``)."""
+    p = _p(params)
+    sessions = session_ops.study_sessions(_sources(spark, source_dir, VISIT_TABLES), p)
+    out = output_dir or run_dir(spark, "peak_concurrency")
+    return session_ops.peak_concurrency(materialize(sessions, path_join(out, "sessions")), p)

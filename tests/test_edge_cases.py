@@ -282,3 +282,14 @@ def test_sessions_cross_hours_and_midnight(spark):
     assert sorted((r.started_at - start, r.ended_at - start) for r in found.collect()) == [(0, 5400), (7201, 7201)]
     week = sessions.weekly_study_time(found, PARAMS).where("sessions > 0").collect()
     assert [(str(r.week_start), r.sessions, r.learners, r.study_seconds) for r in week] == [("2024-02-04", 2, 1, 5400)]
+
+
+def test_most_learners_at_once(spark):
+    """Sessions that only touch in one second count together; a week without a session's start has no row."""
+    at = noon("2024-02-06")
+    rows = [(1, 10, at, at + 7200), (2, 10, at + 3600, at + 3700), (3, 10, at + 3700, at + 3700), (4, 10, at + 3701, at + 9000),
+            (5, 20, at, at + 7 * 86_400), (6, 20, at + 14 * 86_400, at + 14 * 86_400)]
+    table = spark.createDataFrame(rows, "user_id long, branch_id long, started_at long, ended_at long")
+    found = sorted((r.branch_id, str(r.week_start), r.learners, r.reached_at - at) for r in sessions.peak_concurrency(table, PARAMS).collect())
+    assert found == [(10, "2024-02-04", 3, 3700), (20, "2024-02-04", 1, 0), (20, "2024-02-18", 1, 14 * 86_400)]
+    assert sessions.peak_concurrency(table.limit(0), PARAMS).count() == 0

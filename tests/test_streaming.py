@@ -11,6 +11,7 @@ from branchlens.params import ReportParams
 from branchlens.plans.reference import reference_sql
 from branchlens.sources.tables import load_sources
 from branchlens.streaming.activity_stream import STATIC_TABLES, run_daily_activity, run_weekly_active
+from branchlens.streaming.session_stream import run_study_sessions
 from compare import assert_same_rows
 from tables import duck_views
 
@@ -95,3 +96,32 @@ def test_days_keep_their_track_when_a_track_is_added(spark):
     _stage(parts, 2, inbox)
     daily = run_daily_activity(spark, inbox, after, params, os.path.join(scratch, "d"))
     assert sorted((r.user_id, r.track, r.lesson_no) for r in daily.collect()) == [(1, "Web", 5), (2, "Art", 5)]
+
+
+def test_late_visits_join_sessions(spark):
+    from builders import BRANCH, BRANCH_TYPES, LESSONS, TRACK_NAMES, TRACKS, lesson, make_sources, noon
+    src = make_sources(spark, branch=BRANCH, branch_types=BRANCH_TYPES, lessons_mapping=LESSONS, track_name=TRACK_NAMES, tracks=TRACKS,
+                       users_new=[(u, "ann", "lee", "x@example.org", 0, 10) for u in (1, 2)])
+    t, midnight = noon("2024-04-10"), noon("2024-04-10") + 43_200
+    visits = lambda user, *times: [(user, 1, lesson(5), at) for at in times]
+    scratch = tempfile.mkdtemp(prefix="stream-sessions-")
+    parts = _write_visit_files(spark, os.path.join(scratch, "parts"), [
+        visits(1, t, t + 3000, t + 3000, midnight - 60) + visits(2, t),
+        visits(1, t + 1500, midnight + 1700),  # between two sessions, and over midnight
+        visits(2, t - 1801, t) + visits(1, t + 1500)])
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    found = []
+    for upto in (1, 2, 3):
+        _stage(parts, upto, inbox)
+        sessions = run_study_sessions(spark, inbox, src, ReportParams(), os.path.join(scratch, "out"))
+        found.append(sorted((r.user_id, r.started_at - t, r.ended_at - t) for r in sessions.collect()))
+    last = (1, 43_140, 43_140)
+    assert found[0] == [(1, 0, 0), (1, 3000, 3000), last, (2, 0, 0)]
+    assert found[1] == [(1, 0, 3000), (1, 43_140, 44_900), (2, 0, 0)]
+    assert found[2] == [(1, 0, 3000), (1, 43_140, 44_900), (2, -1801, -1801), (2, 0, 0)]
+
+
+def test_stored_sessions_in_one_stream(spark, sf001):
+    from branchlens.streaming.session_stream import streaming_study_sessions
+    assert_same_rows(streaming_study_sessions(spark, sf001), duck_views(sf001), reference_sql("streaming_study_sessions"))
