@@ -96,7 +96,7 @@ _LOW_BITS = 1 << 32
 def visit_days(src: SourceTables, params: ReportParams, *, date_range: bool = True,
                visits: DataFrame | None = None) -> DataFrame:
     """Visits that pass the visit-level rules (day, lesson, track), with
-    their day in ``tz``: user_id, lesson_date, track_id, lesson_no,
+    their day in ``tz``: user_id, lesson_date, track_id, lesson_id, lesson_no,
     ``visit_rank`` (see ``top_visit_per_day``) and ``visited_at`` (epoch
     seconds).
 
@@ -120,7 +120,7 @@ def visit_days(src: SourceTables, params: ReportParams, *, date_range: bool = Tr
     return (v.join(lessons, "lesson_id_connect", "inner")
             .join(tracks, v["track_id_connect"] == tracks["track_id"], "inner")
             .select(F.col("userid_connect").alias("user_id"), "lesson_date", "track_id",
-                    "lesson_no", rank.alias("visit_rank"), F.col("timestamp").alias("visited_at")))
+                    F.col("lesson_id_connect").alias("lesson_id"), "lesson_no", rank.alias("visit_rank"), F.col("timestamp").alias("visited_at")))
 
 
 def top_visit_per_day(src: SourceTables, params: ReportParams, visits: DataFrame,

@@ -17,6 +17,7 @@ from branchlens.operators import accounts as account_ops
 from branchlens.operators import activity as act_ops
 from branchlens.operators import audit as audit_ops
 from branchlens.operators import changes as change_ops
+from branchlens.operators import difficulty as difficulty_ops
 from branchlens.operators import directory as dir_ops
 from branchlens.operators import dropout as dropout_ops
 from branchlens.operators import engagement as eng_ops
@@ -25,6 +26,7 @@ from branchlens.operators import moves as move_ops
 from branchlens.operators import progress as prog_ops
 from branchlens.operators import sessions as session_ops
 from branchlens.operators import summary as sum_ops
+from branchlens.operators import survival as survival_ops
 from branchlens.operators import trend as trend_ops
 from branchlens.operators import versions as version_ops
 from branchlens.operators import weeks as week_ops
@@ -375,3 +377,15 @@ def peak_concurrency(spark: SparkSession, source_dir: str, params: ReportParams
     sessions = session_ops.study_sessions(_sources(spark, source_dir, VISIT_TABLES), p)
     out = output_dir or run_dir(spark, "peak_concurrency")
     return session_ops.peak_concurrency(materialize(sessions, path_join(out, "sessions")), p)
+
+
+def learner_survival(spark: SparkSession, source_dir: str, params: ReportParams | None = None, k: int = 4) -> DataFrame:
+    """How many learners stay with each track for how many weeks; a learner has
+    stopped after ``k`` weeks without it."""
+    src = _sources(spark, source_dir, VISIT_TABLES)
+    return survival_ops.survival(survival_ops.track_times(src, _p(params), k), "track")
+
+
+def lesson_difficulty(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """How long each lesson holds its learners up, whoever takes it."""
+    return difficulty_ops.lesson_difficulty(_sources(spark, source_dir, VISIT_TABLES), _p(params))

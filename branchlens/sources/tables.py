@@ -80,16 +80,23 @@ def read_directory_json(spark: SparkSession, path: str) -> DataFrame:
     survive to be reported; the type code is read as text and parsed with
     ``try_cast`` so that a bad value becomes NULL instead of failing the run.
     Unknown members are ignored and absent ones are NULL.  A document that is
-    cut off or is no array fails the run.  The directory has one object per
-    branch, so one task parses the whole document.
+    cut off, is no array or goes on after it fails the run, and so do several
+    documents.  The directory has one object per branch, so one task parses the
+    whole document.
     """
     members = ("id", "branch_name", "branch_email", "branch_type")
+    strict = {"mode": "FAILFAST"}
     # an empty file has no row, but must fail like any other broken document
-    document = spark.read.text(path, wholetext=True).agg(F.coalesce(F.first("value"), F.lit("")).alias("value")).select(F.ltrim(F.regexp_replace("value", "^\\ufeff?\\s+|^\\ufeff", "")).alias("json"))
-    checked = F.when(F.col("json").startswith("["), F.col("json")).otherwise(
-        F.raise_error(F.lit("the branch directory is not a JSON array")))
-    parsed = F.from_json(checked, "array<struct<" + ",".join(f"{m}:string" for m in members) + ">>", {"mode": "FAILFAST"})
-    return document.select(F.inline(parsed)).select(*members[:3], F.col("branch_type").try_cast("int").alias("branch_type"))
+    document = spark.read.text(path, wholetext=True).agg(F.count("*").alias("documents"), F.coalesce(F.first("value"), F.lit("")).alias("value")).select(
+        "documents", F.ltrim(F.regexp_replace("value", "^\\ufeff?\\s+|^\\ufeff", "")).alias("json"))
+    # the parser stops at the end of a value; as the only member of an object and
+    # the only element of an array, the text can't hold more than one
+    row = "array<struct<" + ",".join(f"{m}:string" for m in members) + ">>"
+    parsed = F.from_json(F.concat(F.lit('{"directory":'), "json", F.lit("}")), f"directory {row}", strict)["directory"]
+    elements = F.size(F.from_json(F.concat(F.lit("["), "json", F.lit("]")), "array<string>", strict))
+    broken = F.raise_error(F.lit("the branch directory is not a single JSON array"))
+    checked = (F.when((F.col("documents") > 1) | ~F.col("json").startswith("["), broken).when(elements == 1, parsed).otherwise(broken))
+    return document.select(F.inline(checked)).select(*members[:3], F.col("branch_type").try_cast("int").alias("branch_type"))
 
 
 @dataclass

@@ -293,3 +293,16 @@ def test_most_learners_at_once(spark):
     found = sorted((r.branch_id, str(r.week_start), r.learners, r.reached_at - at) for r in sessions.peak_concurrency(table, PARAMS).collect())
     assert found == [(10, "2024-02-04", 3, 3700), (20, "2024-02-04", 1, 0), (20, "2024-02-18", 1, 14 * 86_400)]
     assert sessions.peak_concurrency(table.limit(0), PARAMS).count() == 0
+
+
+def test_survival_counts_active_learners_while_they_are_known(spark):
+    """Learner 1 stopped at once, 2 after two weeks, 3 is still active after two, 4 after five."""
+    from branchlens.operators.survival import survival, track_times
+    days = {1: ["2024-02-01"], 2: ["2024-02-01", "2024-02-15"], 3: ["2024-04-01", "2024-04-21"], 4: ["2024-03-20", "2024-04-24", "2024-04-25"]}
+    visits = [(u, 1, lesson(3), noon(d)) for u, ds in days.items() for d in ds] + [(9, 1, lesson(3), noon("2024-02-01"))]
+    src = sources(spark, visits, users=[user(u) for u in days])
+    found = sorted(map(tuple, survival(track_times(src, PARAMS, 4), "track").collect()))
+    assert found == [("Python", 0, 4, 1, 0.75), ("Python", 2, 3, 1, 0.5), ("Python", 5, 1, 0, 0.5)]
+    # the last day exactly four weeks ago isn't long enough to have stopped
+    edge = sources(spark, [(1, 1, lesson(3), noon("2024-03-27")), (2, 1, lesson(3), noon("2024-03-26"))], users=[user(1), user(2)])
+    assert sorted(r.stopped for r in track_times(edge, PARAMS, 4).collect()) == [False, True]

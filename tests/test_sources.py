@@ -61,7 +61,9 @@ def test_directory_json_round_trip(spark):
                                        (" 12a", "Typo", None, None)]
 
 
-@pytest.mark.parametrize("document", ['{"id": 1}', '[{"id": 1}, {"id"', '[{"id": 1}', "", "null", "<html>"])
+@pytest.mark.parametrize("document", ['{"id": 1}', '[{"id": 1}, {"id"', '[{"id": 1}', "", "null", "<html>", '[{"id": 1}] x',
+                                      '[{"id": 1}][{"id": 2}]', '[{"id": 1}], [{"id": 2}]', '[{"id": 1}]][[{"id": 2}]', '[{"id": 1}], "x": 2',
+                                      '[{"id": 1}]} {"directory": []', '[{"id": 1}]]', '[{"id": 1}]}'])
 def test_broken_directory_documents_fail(spark, document):
     path = os.path.join(tempfile.mkdtemp(prefix="directory-broken-"), "directory.json")
     with open(path, "w", encoding="utf-8") as fh:
@@ -70,6 +72,15 @@ def test_broken_directory_documents_fail(spark, document):
         read_directory_json(spark, path).collect()
 
 
+def test_several_directory_documents_fail(spark):
+    folder = tempfile.mkdtemp(prefix="directory-several-")
+    for name in ("a.json", "b.json"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write('[{"id": 1}]')
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_directory_json(spark, folder).collect()
+
+
 def test_empty_directory_array_has_no_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="directory-empty-"), "directory.json")
     with open(path, "w", encoding="utf-8") as fh:
