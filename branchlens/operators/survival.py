@@ -6,20 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchlens.functions.dates import epoch_bounds
-from branchlens.operators.activity import eligible_users, top_visit_per_day, visit_days
+from branchlens.operators.activity import eligible_users, learner_days
 from branchlens.params import ReportParams
 from branchlens.sources.tables import SourceTables
 
 
-def learner_days(src: SourceTables, params: ReportParams) -> DataFrame:
-    """user_id, lesson_date, track_id, track, lesson_no: the best visit of every
-    learner and day up to ``as_of``, however old.  Users of branches that don't
-    count are still in it, so that it can be reduced before it meets the users."""
-    visits = src["lessons_followup"].where(F.col("timestamp") < epoch_bounds(params.as_of, params.as_of, params.tz)[1])
-    return top_visit_per_day(src, params, visit_days(src, params, date_range=False, visits=visits)).where(F.col("lesson_date") <= F.lit(params.as_of))
-
-
 def track_times(src: SourceTables, params: ReportParams, k: int) -> DataFrame:
     """(track, weeks, stopped) for every learner of a named track: the whole
     weeks between their first and last day with it, and whether the last one is

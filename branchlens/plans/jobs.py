@@ -21,10 +21,12 @@ from branchlens.operators import difficulty as difficulty_ops
 from branchlens.operators import directory as dir_ops
 from branchlens.operators import dropout as dropout_ops
 from branchlens.operators import engagement as eng_ops
+from branchlens.operators import forecast as forecast_ops
 from branchlens.operators import lessons as lesson_ops
 from branchlens.operators import moves as move_ops
 from branchlens.operators import progress as prog_ops
 from branchlens.operators import sessions as session_ops
+from branchlens.operators import shifts as shift_ops
 from branchlens.operators import summary as sum_ops
 from branchlens.operators import survival as survival_ops
 from branchlens.operators import trend as trend_ops
@@ -389,3 +391,13 @@ def learner_survival(spark: SparkSession, source_dir: str, params: ReportParams
 def lesson_difficulty(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
     """How long each lesson holds its learners up, whoever takes it."""
     return difficulty_ops.lesson_difficulty(_sources(spark, source_dir, VISIT_TABLES), _p(params))
+
+
+def branch_forecast(spark: SparkSession, source_dir: str, params: ReportParams | None = None, h: int = 4) -> DataFrame:
+    """Each branch's active learners in the next ``h`` weeks, with back-tests."""
+    return forecast_ops.branch_forecast(_sources(spark, source_dir, VISIT_TABLES), _p(params), h)
+
+
+def activity_shifts(spark: SparkSession, source_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Weeks of the last year in which a branch's activity moved to another level."""
+    return shift_ops.activity_shifts(_sources(spark, source_dir, VISIT_TABLES), _p(params))
