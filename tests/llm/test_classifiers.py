@@ -51,8 +51,26 @@ def test_without_labels_or_documents(corpus):
         assert score(docs.limit(0), labels).count() == 0
 
 
-def test_clauses_tell_aimed_quoted_and_negated_insults_apart():
-    grammar = toxicity.Grammar(frozenset(["grobian"]))
-    kinds = {text: [s for s in toxicity.clause_symbols([grammar.symbol(w) for w in text.split()]) if s in toxicity.COUNTED]
-             for text in ("a grobian", "you are a grobian", "he is not a grobian", "somebody called it a grobian", "kill you", "kill time")}
-    assert [*kinds.values()] == [["I"], ["a"], ["n"], ["r"], ["A"], []]
+def test_aimed_insults_weigh_more_than_quoted_or_negated_ones(corpus):
+    """On a fitted grammar, in any order of person and insult."""
+    grammar = toxicity.train(*corpus)
+    assert "grobian" in {w[:7] for w in grammar.insults} or any("grobian".startswith(w) for w in grammar.insults)
+    score = lambda text: grammar.score(text)
+    aimed, bare, quoted, negated, none = map(score, ("You are a grobian.", "A grobian.", "They wrote that she is a grobian.", "She is not a grobian.", "She is not."))
+    assert aimed == score("Grobian, you!") > bare > quoted > negated > none
+    assert score("I will kill you.") > score("Kill time.") == none
+    assert score("You are here. A grobian.") == bare  # another clause
+
+
+def test_composed_transducers_equal_one_after_another():
+    symbols = "PIN.I.RITP.INNIRP..TI"
+    between, total = toxicity._run(toxicity.AFTER_NEGATION, 0, symbols)
+    for arcs in (toxicity.AFTER_REPORT, toxicity.NEAR_PERSON):
+        between, weight = toxicity._run(arcs, 0, between)
+        total += weight
+    assert toxicity._run(toxicity.FORWARD, ((0, 0), 0), symbols) == (between, pytest.approx(total))
+
+
+def test_beginnings_cover_long_words():
+    assert toxicity.beginnings("ab") == [] and toxicity.beginnings("abc") == ["abc"]
+    assert [len(b) for b in toxicity.beginnings("x" * 30)] == [3, 4, 5, 6, 7, 8, 9, 10, 12, 18, 27, 30]
