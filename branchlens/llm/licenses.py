@@ -1,10 +1,10 @@
 """Licence passages in documents, found with a positional index of rare words.
 
-The index holds the place of every licence word of every file.  A template's
-rarest word in the corpus leads to the places where the template may stand;
-the other words must then stand at the same distances as in the template, and
-all words of its key phrase are mandatory.  Everything runs as DataFrame
-operations.
+The index holds the place of every licence word of every file, with the word
+after it.  A template's rarest word in the corpus leads to the places where the
+template may stand; the other words must then stand at the same distances as in
+the template, and its key phrase must stand there word for word.  Everything
+runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """A licence passage, and the phrase in it that must stand there whole.
-    Plain templates are the bare names of the most common licences."""
+    """A licence passage, and the phrase in it that must stand there whole, by
+    default all of it.  Plain templates are the bare names of the most common
+    licences.  Common words (NOT_INDEXED) in a key phrase stand alone between others."""
 
     label: str
     passage: str
@@ -36,33 +37,46 @@ TEMPLATES = (
     Template("apache", "apache license", plain=True),
     Template("gpl", "general public license", plain=True),
     Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "hereby granted free"),
+    Template("mit-text", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "permission notice shall"),
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    Template("apache-2.0", "you may not use this file except in compliance with the license", "file except in compliance"),
     Template("gpl-2.0", "gnu general public license version 2"),
     Template("gpl-3.0", "gnu general public license version 3"),
+    Template("gpl-text", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
+             "free software foundation", "gnu general public license as published"),
     Template("lgpl", "gnu lesser general public license"),
     Template("agpl", "gnu affero general public license"),
     Template("mpl-2.0", "mozilla public license version 2 0"),
+    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    Template("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+             "endorse or promote products derived"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose", "use copy modify"),
     Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     Template("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
     Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
     Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
+    Template("cc-by-nd-4.0", "licensed under cc by nd 4 0", "cc by nd 4 0"),
     Template("all-rights-reserved", "all rights reserved"),
 )
 
 #: Too common in any text to be worth a place in the index.
-NOT_INDEXED = frozenset("a and any are by for in into is of or the this to under with without".split())
+NOT_INDEXED = frozenset("a and any are as be by can for in into is it its may not of or the this to under with without you".split())
 
 
 def _postings(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
-    """(template, label, plain, word, offset, key), one row per indexed word of a template."""
+    """(template, label, plain, word, offset, key, then), one row per indexed word
+    of a template.  ``then`` is the common word that must follow in the key phrase."""
     rows = []
     for number, t in enumerate(templates):
         words, key = t.passage.split(), (t.key or t.passage).split()
         start = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+        common = [i for i in range(start, start + len(key)) if words[i] in NOT_INDEXED]
+        if start in common or any(i + 1 in common for i in common):
+            raise ValueError(f"the key phrase of {t.label} begins with a common word or holds two in a row")
         rows += [F.struct(F.lit(number).alias("template"), F.lit(t.label).alias("label"), F.lit(t.plain).alias("plain"), F.lit(w).alias("word"),
-                          F.lit(i).alias("offset"), F.lit(start <= i < start + len(key)).alias("key"))
+                          F.lit(i).alias("offset"), F.lit(start <= i < start + len(key)).alias("key"),
+                          F.lit(words[i + 1] if i + 1 in common else None).cast("string").alias("then"))
                  for i, w in enumerate(words) if w not in NOT_INDEXED]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
@@ -91,10 +105,11 @@ def license_scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, l
     places = cut_lineage(
         docs.select(F.monotonically_increasing_id().alias("file"), "doc_id",
                     F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)).alias("words"))
-        .select("file", "doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer("words").alias("place", "word"))
-        .where((F.coalesce("place", F.lit(0)) == 0) | F.col("word").isin(vocabulary)))
+        .select("file", "doc_id", "words", F.size("words").cast("long").alias("n_words"), F.posexplode_outer("words").alias("place", "word"))
+        .where((F.coalesce("place", F.lit(0)) == 0) | F.col("word").isin(vocabulary))
+        .select("file", "doc_id", "n_words", "place", "word", F.get("words", F.col("place") + 1).alias("after")))
     files = places.where("coalesce(place, 0) = 0").select("file", "doc_id", "n_words")
-    held = places.where(F.col("word").isin(vocabulary)).select("file", "place", "word")
+    held = places.where(F.col("word").isin(vocabulary)).select("file", "place", "word", "after")
 
     frequency = held.groupBy("word", "file").agg(F.lit(1)).groupBy("word").agg(F.count("*").alias("files"))  # one row per indexed word
     weighed = (postings.join(F.broadcast(frequency), "word", "left")
@@ -108,7 +123,7 @@ def license_scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, l
     candidates = held.join(F.broadcast(weighed.where("rarest").select("word", "template")), "word").select("file", "template").distinct()
     found = (held.join(F.broadcast(weighed), "word").join(candidates, ["file", "template"], "left_semi")
              .groupBy("file", "template", "label", "plain", "keys", (F.col("place") - F.col("offset")).alias("start"))
-             .agg(F.sum("share").alias("share"), F.count_if("key").alias("found_keys"))
+             .agg(F.sum("share").alias("share"), F.count_if(F.col("key") & (F.col("then").isNull() | (F.col("then") == F.col("after")))).alias("found_keys"))
              .withColumn("whole", (F.col("found_keys") == F.col("keys")) & (F.col("share") >= least_share)))
     named = F.col("whole") & F.col("plain")
     summary = found.groupBy("file").agg(
