@@ -7,6 +7,7 @@ sequence, and the search branches over the undominated ways to fill its rest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,12 +86,28 @@ class _Stock:
                     pairs.append((room - a - b, (a, b) if b else (a,)))
             yield from (filling for _, filling in sorted(pairs) if filling != best)
 
+    def every_filling(self, room: int) -> Iterator[tuple[int, ...]]:
+        """All fillings that leave no room for another document; any other
+        filling is dominated by one of them."""
+        lengths = np.flatnonzero(self.have[:room + 1])[::-1].tolist()
+        count = {n: int(self.count[n]) for n in lengths}
 
-def _fewer(lengths: np.ndarray, capacity: int, incumbent: int, nodes: int) -> list[tuple[int, ...]] | None:
+        def extend(start: int, room: int, taken: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+            for i in range(start, len(lengths)):
+                for copies in range(min(count[lengths[i]], room // lengths[i]), 0, -1):
+                    yield from extend(i + 1, room - copies * lengths[i], taken + (lengths[i],) * copies)
+            if all(n > room or count[n] == taken.count(n) for n in lengths):
+                yield taken
+
+        return extend(0, room, ())
+
+
+def _fewer(lengths: np.ndarray, capacity: int, incumbent: int, nodes: float) -> list[tuple[int, ...]] | None:
     """Lengths grouped into fewer sequences than the incumbent has, or None.
 
     Depth first over the fillings around the longest document left.  A branch
     ends as soon as its waste leaves no better result than the incumbent.
+    Without a limit on ``nodes`` all fillings are tried, and None is a proof.
     """
     stock, spare = _Stock(lengths, capacity), (incumbent - 1) * capacity - int(lengths.sum())
     path: list[list] = []  # [longest document, fillings still to try, filling taken]
@@ -101,7 +118,7 @@ def _fewer(lengths: np.ndarray, capacity: int, incumbent: int, nodes: int) -> li
                 return [(first, *taken) for first, _, taken in path]
             first = stock.longest()
             stock.change((first,), -1)
-            path.append([first, stock.fillings(capacity - first), None])
+            path.append([first, (stock.every_filling if nodes == math.inf else stock.fillings)(capacity - first), None])
         first, fillings, taken = path[-1]
         if taken is not None:
             stock.change(taken, 1)
@@ -121,13 +138,23 @@ def _fewer(lengths: np.ndarray, capacity: int, incumbent: int, nodes: int) -> li
     return None
 
 
-def complete_bins(lengths: np.ndarray, capacity: int, tries: int = 40, nodes: int = 1000) -> list[list[int]]:
+def _grouped(items: np.ndarray, lengths: np.ndarray, found: list[tuple[int, ...]]) -> list[list[int]]:
+    """The items with the lengths of each group."""
+    places: dict[int, list[int]] = {}
+    for item in items.tolist():
+        places.setdefault(int(lengths[item]), []).append(item)
+    return [[places[n].pop() for n in group] for group in found]
+
+
+def complete_bins(lengths: np.ndarray, capacity: int, tries: int = 40, nodes: int = 1000, to_the_end: bool = False) -> list[list[int]]:
     """Places of the lengths, grouped into sequences of at most ``capacity``.
 
     The best-fit-decreasing packing is the first incumbent.  While it has more
     sequences than the lower bound, the emptiest sequences, with some of the
     others that hold many documents, are packed anew into fewer by branch and bound;
-    each success is the next incumbent.
+    each success is the next incumbent.  ``to_the_end`` then searches all
+    lengths together without a limit, until no packing can have fewer
+    sequences; the time for that may grow exponentially.
     """
     packing = best_fit_decreasing(lengths, capacity)
     bound = -(-int(lengths.sum()) // capacity)
@@ -144,11 +171,10 @@ def complete_bins(lengths: np.ndarray, capacity: int, tries: int = 40, nodes: in
         items = np.concatenate([packing[i] for i in opened])
         found = _fewer(lengths[items], capacity, len(opened), nodes)
         if found:
-            places: dict[int, list[int]] = {}
-            for item in items.tolist():
-                places.setdefault(int(lengths[item]), []).append(item)
             closed = set(opened.tolist())
-            packing = [p for i, p in enumerate(packing) if i not in closed] + [[places[n].pop() for n in group] for group in found]
+            packing = [p for i, p in enumerate(packing) if i not in closed] + _grouped(items, lengths, found)
+    while to_the_end and len(packing) > bound and (found := _fewer(lengths, capacity, len(packing), math.inf)):
+        packing = _grouped(np.arange(len(lengths)), lengths, found)
     return packing
 
 
@@ -165,9 +191,12 @@ def packed_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, buffer
 
     Each task packs its own documents, ``buffer_pieces`` at a time, so memory
     is bounded and nothing is shuffled; a buffer ends with one sequence that
-    may be partly empty, besides what the search can't fill.
+    may be partly empty, besides what the search can't fill.  Small partitions
+    are joined until each has about a quarter of a buffer, so that the
+    result hardly depends on how the input was split.
     """
     folder = tokenizer_dir(tokenizers)
+    docs = docs.select("doc_id", "text").coalesce(max(1, 4 * docs.count() // buffer_pieces))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
@@ -182,5 +211,5 @@ def packed_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, buffer
             for at in range(0, len(rows), 4096):
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 4096]), PIECE)], schema=PIECE)
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.mapInArrow(
         places, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")

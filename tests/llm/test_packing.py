@@ -75,6 +75,34 @@ def test_completion_beats_best_fit_where_it_can():
     assert len(bin_completion.complete_bins(hard, 100)) == 2
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """For every subset of the lengths: the fewest sequences, and how full the last one is."""
+    best = [(0, capacity)] + [(len(lengths) + 1, 0)] * (2 ** len(lengths) - 1)
+    for subset in range(2 ** len(lengths)):
+        sequences, used = best[subset]
+        for i, n in enumerate(lengths):
+            if not subset >> i & 1:
+                best[subset | 1 << i] = min(best[subset | 1 << i], (sequences, used + n) if used + n <= capacity else (sequences + 1, n))
+    return best[-1][0]
+
+
+def test_searching_to_the_end_finds_the_fewest_sequences():
+    rng = np.random.default_rng(7)
+    for _ in range(150):
+        capacity = int(rng.integers(6, 30))
+        lengths = rng.integers(1, capacity + 1, rng.integers(1, 11))
+        packing = bin_completion.complete_bins(lengths, capacity, tries=int(rng.integers(0, 2)), nodes=3, to_the_end=True)
+        assert sorted(i for group in packing for i in group) == list(range(len(lengths)))
+        assert all(lengths[group].sum() <= capacity for group in packing)
+        assert len(packing) == fewest_sequences(lengths.tolist(), capacity)
+
+
+def test_packing_hardly_depends_on_the_input_split(spark):
+    table = docs(spark, ["word " * (i * 37 % 60) for i in range(300)])
+    counts = [bin_completion.packed_pieces(table.repartition(n), capacity=64).select("sequence_id").distinct().count() for n in (1, 8, 64)]
+    assert max(counts) - min(counts) <= 1
+
+
 def test_piece_ids_equal_the_library_and_decode_back(spark):
     model = os.path.join(tokens.tokenizer_dir(), "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
