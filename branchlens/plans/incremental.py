@@ -39,8 +39,9 @@ def merge_activity(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def write_activity_by_day(activity: DataFrame, path: str) -> None:
-    """Writes an activity table partitioned by day, replacing the days it has."""
-    (activity.repartition("lesson_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Writes an activity table partitioned by day, replacing the days it has.
+    Rebalancing gives small days one file, and splits large ones over tasks."""
+    (activity.hint("rebalance", "lesson_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("lesson_date").parquet(path))
 
 

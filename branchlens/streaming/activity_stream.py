@@ -25,7 +25,7 @@ from branchlens.params import ReportParams
 from branchlens.session import path_join, run_dir
 from branchlens.sources.schemas import SOURCE_SCHEMAS
 from branchlens.sources.tables import SourceTables, load_sources, validate_schema
-from branchlens.streaming.changelog import changelog_writer, current_table
+from branchlens.streaming.changelog import changelog_writer, current_table, fold
 
 STATIC_TABLES = ("users_new", "lessons_mapping", "branch", "branch_types", "tracks", "track_name")
 
@@ -96,23 +96,28 @@ def start(result: DataFrame, log_path: str, checkpoint: str, *,
     return writer.start()
 
 
+def run_to_table(result: DataFrame, out: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Runs a stream over everything present that the checkpoint in ``out``
+    hasn't seen, and returns the current table."""
+    spark, log = result.sparkSession, path_join(out, "log")
+    start(result, log, path_join(out, "checkpoint")).awaitTermination()
+    fold(spark, log, keys, schema)
+    return current_table(spark, log, keys, schema)
+
+
 def run_weekly_active(spark: SparkSession, visits_path: str, src: SourceTables, params: ReportParams,
                       out: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every visit file present under ``visits_path`` not yet
     processed by the checkpoint in ``out`` and returns the current table."""
     counts = weekly_active_counts(visit_stream(spark, visits_path, max_files_per_trigger), src, params)
-    q = start(counts, path_join(out, "log"), path_join(out, "checkpoint"))
-    q.awaitTermination()
-    return current_table(spark, path_join(out, "log"), ["branch_id", "week_start"], WEEKLY_SCHEMA)
+    return run_to_table(counts, out, ["branch_id", "week_start"], WEEKLY_SCHEMA)
 
 
 def run_daily_activity(spark: SparkSession, visits_path: str, src: SourceTables, params: ReportParams,
                        out: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Like ``run_weekly_active`` for the learner-day activity rows."""
     best = daily_best_visits(visit_stream(spark, visits_path, max_files_per_trigger), src, params)
-    q = start(best, path_join(out, "log"), path_join(out, "checkpoint"))
-    q.awaitTermination()
-    return current_table(spark, path_join(out, "log"), ["user_id", "lesson_date"], DAILY_SCHEMA)
+    return run_to_table(best, out, ["user_id", "lesson_date"], DAILY_SCHEMA)
 
 
 def stored_visits_glob(source_dir: str) -> str:

@@ -3,6 +3,11 @@
 Each micro-batch writes its changed rows to ``<path>/batch_id=<n>``,
 replacing that folder if the batch is replayed after a failure, so a replay
 never doubles a row.  The current table is the latest row per key.
+
+From time to time the batches so far are folded into a base table beside the
+log, ``<path>_base/<n>`` for the batches up to n, so that later reads begin
+there.  A base counts once it is listed in ``<path>_bases``, which happens when
+it is complete; older bases and batches stay where they are.
 """
 
 from __future__ import annotations
@@ -23,18 +28,43 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_table(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The latest logged row of every key (``schema`` describes the rows
-    without ``batch_id``; it types the empty result before any batch)."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), False)])
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows stored at a path, none if there is nothing yet."""
     try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception as err:  # no batch written yet
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], schema)
+
+
+def _folded(spark: SparkSession, path: str) -> int:
+    """The last batch that a complete base holds, -1 without one."""
+    last = _read(spark, f"{path}_bases", StructType([StructField("upto", LongType())])).agg(F.max("upto")).first()[0]
+    return -1 if last is None else last
+
+
+def current_table(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The latest logged row of every key (``schema`` describes the rows
+    without ``batch_id``; it types the empty result before any batch)."""
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), False)])
+    upto = _folded(spark, path)
+    log = _read(spark, path, full).where(F.col("batch_id") > upto)
+    if upto >= 0:
+        log = log.unionByName(_read(spark, path_join(f"{path}_base", str(upto)), schema).withColumn("batch_id", F.lit(upto).cast("long")))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = (log.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")))
     return latest.select(*[F.col(f"_v.{c}").alias(c) if c in values else F.col(c)
                            for c in schema.fieldNames()])
+
+
+def fold(spark: SparkSession, path: str, keys: list[str], schema: StructType, after: int = 50) -> None:
+    """Folds the log into a new base if at least ``after`` batches came since
+    the last one.  To be called between runs of the stream; a fold that was
+    stopped midway is simply done again."""
+    batches = _read(spark, path, StructType([StructField("batch_id", LongType())]))
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is not None and last - _folded(spark, path) >= after:
+        current_table(spark, path, keys, schema).write.mode("overwrite").parquet(path_join(f"{path}_base", str(last)))
+        spark.range(1).select(F.lit(last).cast("long").alias("upto")).write.mode("append").parquet(f"{path}_bases")

@@ -21,10 +21,9 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from branchlens.operators.activity import eligible_users, visit_days
 from branchlens.operators.sessions import SESSION_GAP, joined_parts
 from branchlens.params import ReportParams
-from branchlens.session import path_join, run_dir
+from branchlens.session import run_dir
 from branchlens.sources.tables import SourceTables, load_sources
-from branchlens.streaming.activity_stream import STATIC_TABLES, start, stored_visits_glob, visit_stream
-from branchlens.streaming.changelog import current_table
+from branchlens.streaming.activity_stream import STATIC_TABLES, run_to_table, stored_visits_glob, visit_stream
 
 STATE = StructType([StructField("starts", ArrayType(LongType())), StructField("ends", ArrayType(LongType()))])
 STRETCHES = StructType([StructField("user_id", LongType()), StructField("day", LongType()), *STATE.fields])
@@ -64,8 +63,7 @@ def run_study_sessions(spark: SparkSession, visits_path: str, src: SourceTables,
     ``out`` hasn't seen, and returns all sessions so far: user_id, branch_id,
     started_at and ended_at (epoch seconds)."""
     stretches = session_stretches(visit_stream(spark, visits_path, max_files_per_trigger), src, params, gap)
-    start(stretches, path_join(out, "log"), path_join(out, "checkpoint")).awaitTermination()
-    days = current_table(spark, path_join(out, "log"), ["user_id", "day"], STRETCHES)
+    days = run_to_table(stretches, out, ["user_id", "day"], STRETCHES)
     parts = days.select("user_id", F.explode(F.arrays_zip("starts", "ends")).alias("part")).select(
         "user_id", F.col("part.starts").alias("started_at"), F.col("part.ends").alias("ended_at"))
     return (joined_parts(parts, ["user_id"], gap).join(eligible_users(src, params).select("user_id", "branch_id"), "user_id")

@@ -125,3 +125,21 @@ def test_late_visits_join_sessions(spark):
 def test_stored_sessions_in_one_stream(spark, sf001):
     from branchlens.streaming.session_stream import streaming_study_sessions
     assert_same_rows(streaming_study_sessions(spark, sf001), duck_views(sf001), reference_sql("streaming_study_sessions"))
+
+
+def test_folded_log_gives_the_same_table(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+    from branchlens.streaming.changelog import changelog_writer, current_table, fold
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    log = os.path.join(tempfile.mkdtemp(prefix="changelog-"), "log")
+    write, want = changelog_writer(log), {}
+    table = lambda: dict(map(tuple, current_table(spark, log, ["k"], schema).collect()))
+    fold(spark, log, ["k"], schema, after=1)
+    assert table() == {}
+    for batch in range(7):
+        rows = [(k, 10 * batch + k) for k in range(batch, batch + 3)]
+        want |= dict(rows)
+        write(spark.createDataFrame(rows, schema), batch)
+        fold(spark, log, ["k"], schema, after=3)
+        assert table() == want
+    assert sorted(os.listdir(f"{log}_base")) == ["2", "5"]
