@@ -40,6 +40,9 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "profile_changes": _schema(
         ("change_id", LongType()), ("userid_connect", LongType()), ("field", StringType()),
         ("old_value", StringType()), ("changed_at", LongType())),
+    # one row per request of a learner to be removed from stored reports
+    "erasure_requests": _schema(
+        ("request_id", LongType()), ("userid_connect", LongType()), ("requested_at", LongType())),
     "branch": _schema(
         ("id", LongType()), ("short_name", StringType()),
         ("branch_type", IntegerType()), ("active", IntegerType())),

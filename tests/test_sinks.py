@@ -117,3 +117,27 @@ def test_exports_without_visits_are_empty(spark):
     for export in (exports.summary_csv_export, exports.progress_csv_export):
         assert export(spark, folder, PARAMS).collect() == []
 
+
+
+def test_archive_without_erased_learners(spark, tmp_path):
+    from branchlens.sinks.erasure import erase_learners
+    path, schema = str(tmp_path / "archive"), "branch_id long, row_index int, user_id long, full_name string, weekly_max array<int>"
+    runs = {dt.date(2026, 6, 17): [(1, 0, 5, "A B", [1, None]), (1, 1, 6, None, []), (2, 0, 5, "A B", [2])],
+            dt.date(2026, 6, 24): [(1, 0, 5, "A B", [3]), (1, 1, 5, "A B", [4]), (3, 0, 7, "C D", None)]}
+    for day, rows in runs.items():
+        write_archive(spark.createDataFrame(rows, schema), path, day)
+    written = spark.createDataFrame([], schema).schema
+
+    def table(at):
+        return sorted(((r["run_date"], *(r[c] for c in written.fieldNames())) for r in read_archive(spark, at, written).collect()), key=str)
+
+    everything = sorted([(day, *row) for day, rows in runs.items() for row in rows], key=str)
+    left = [row for row in everything if row[3] != 5]
+    requests = spark.createDataFrame([(1, 5, 9), (2, 5, None), (3, None, 9), (4, 99, 9)], "request_id long, userid_connect long, requested_at long")
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    assert sorted(map(tuple, erase_learners(requests, path, first, written).collect())) == [(5, 4, 2), (99, 0, 0)]
+    assert table(path) == everything and table(first) == left
+    assert sorted(map(tuple, erase_learners(requests, first, second, written).collect())) == [(5, 0, 0), (99, 0, 0)]
+    assert table(second) == left
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        erase_learners(requests, path, first, written)
