@@ -141,3 +141,20 @@ def test_archive_without_erased_learners(spark, tmp_path):
     assert table(second) == left
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         erase_learners(requests, path, first, written)
+
+
+def test_only_the_newest_runs_are_retained(spark, tmp_path):
+    from branchlens.sinks.retention import retain_runs
+    path, schema = str(tmp_path / "archive"), "branch_id long, active_users long"
+    days = [dt.date(2026, 6, d) for d in (3, 10, 24)]
+    for day in days:
+        write_archive(spark.createDataFrame([(1, 5), (1, 6), (2, day.day)], schema), path, day)
+    written = spark.createDataFrame([], schema).schema
+    rows = lambda at: sorted((r["run_date"], r["branch_id"], r["active_users"]) for r in read_archive(spark, at, written).collect())
+    listed = sorted(map(tuple, retain_runs(spark, path, str(tmp_path / "two"), written, keep=2).collect()))
+    assert listed == [(d, b, n, d != days[0]) for d in days for b, n in ((1, 2), (2, 1))]
+    assert rows(str(tmp_path / "two" / "archive")) == [r for r in rows(path) if r[0] != days[0]]
+    assert all(r["kept"] for r in retain_runs(spark, str(tmp_path / "two" / "archive"), str(tmp_path / "again"), written, keep=2).collect())
+    assert rows(str(tmp_path / "again" / "archive")) == rows(str(tmp_path / "two" / "archive"))
+    with pytest.raises(ValueError):
+        retain_runs(spark, path, str(tmp_path / "none"), written, keep=0)
