@@ -146,10 +146,20 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
-def one_per_group(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
+def one_per_group(docs: DataFrame, words: int = 4, radius: int = 4, most_sent: int = 1 << 23) -> DataFrame:
     """The documents that stand for their group of near-duplicates: those with
     the smallest doc_id.  Of rows that repeat a kept doc_id one stays, and rows
-    without a doc_id stay, as they belong to no group."""
-    kept = near_duplicates(docs, words, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")).select(docs.columns))
+    without a doc_id stay, as they belong to no group.
+
+    The decision is made on ids alone.  Texts then pass by without a shuffle
+    while the ids that lose something are at most ``most_sent``, which every
+    task gets; beyond that they are joined by shuffle."""
+    marks = cut_lineage(near_duplicates(docs, words, radius).groupBy("doc_id")
+                        .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), (F.count("*") > 1).alias("repeated"))
+                        .where("repeated or not kept"))
+    sent, repeated = marks.agg(F.count("*"), F.count_if("kept")).first()
+    send = F.broadcast if sent <= most_sent else lambda ids: ids
+    single = docs.join(send(marks.select("doc_id")), "doc_id", "left_anti")
+    if repeated:
+        single = single.unionByName(docs.join(send(marks.where("kept").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return single.select(docs.columns)

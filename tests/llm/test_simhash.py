@@ -51,9 +51,10 @@ def test_groups_equal_all_pairs(spark):
 
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(5, "same text here now", "x", 1), (3, "same text here now", "y", 2), (3, "same text here now", "y", 2), (None, None, None, None)], SCHEMA)
-    kept = simhash.one_per_group(docs)
-    assert kept.columns == docs.columns
-    assert sorted(kept.collect(), key=str) == sorted([(3, "same text here now", "y", 2), (None, None, None, None)], key=str)
+    for most_sent in (100, 0):
+        kept = simhash.one_per_group(docs, most_sent=most_sent)
+        assert kept.columns == docs.columns
+        assert sorted(kept.collect(), key=str) == sorted([(3, "same text here now", "y", 2), (None, None, None, None)], key=str)
     assert simhash.one_per_group(docs.limit(0)).count() == 0
 
 
