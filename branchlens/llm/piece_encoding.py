@@ -1,11 +1,18 @@
 """SentencePiece encoding and decoding as a weighted finite-state transducer.
 
 The normaliser, the vocabulary's pieces and the byte fallback are compiled
-into one transducer from characters to ids, which is composed with each text.
-Its states remember the last piece.  An arc to a next piece weighs nothing if
-the model's merges leave these two pieces side by side, and infinitely much if
-they would join or split them.  The shortest path in the tropical semiring is
-then the only one of finite weight, and it is the model's own segmentation.
+into one transducer from characters to ids, which is composed with each text:
+
+* the normaliser puts a space before the text and writes spaces as pieces do;
+* from every place, an arc leads to the end of each piece that stands there, or
+  of a character that falls back to its bytes.  States remember the last piece.
+  An arc weighs nothing if the model's merges leave the two pieces side by side,
+  and infinitely much if they would join or split them;
+* all runs of spaces merge alike wherever they stand, so a run has one arc,
+  which gives several ids.
+
+The shortest path in the tropical semiring is then the only one of finite
+weight, and it is the model's own segmentation.
 """
 
 from __future__ import annotations
@@ -51,6 +58,7 @@ class PieceTransducer(dict):
                 or model.trainer_spec.model_type != model.trainer_spec.BPE or any(SPACE in p.lstrip(SPACE) for p in normal)):
             raise ValueError("only BPE models with byte fallback, an identity normaliser and pieces within words are supported")
         self.prefix = SPACE if model.normalizer_spec.add_dummy_prefix else ""
+        self.runs: dict[int, list[str]] = {}
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
         self.scores = {p.piece: p.score for p in model.pieces if p.type == kinds.NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
@@ -91,16 +99,25 @@ class PieceTransducer(dict):
             found = self.beside[left, right] = not left or self.merged(left + right) == [left, right]
         return found
 
+    def run_of_spaces(self, size: int) -> list[str]:
+        """The pieces on the arc of a run of spaces."""
+        if size not in self.runs:
+            self.runs[size] = self.merged(SPACE * size)
+        return self.runs[size]
+
     def shortest_path(self, stretch: str) -> list[str]:
-        """The pieces of a stretch.
+        """The pieces of a stretch: spaces and a word.
 
-        Depth first, longest pieces first.  Only one path of finite weight leads
-        to each place, so a place without a way on is never tried again.  Pieces of several spaces all have
-        the same score, so that their order of merging counts: stretches with
-        them follow the merges directly.
+        The last of several spaces belongs to the word if a piece joins them, as
+        merges among spaces rank last.  The search goes depth first, longest
+        pieces first.  Only one path of finite weight leads to each place, so a
+        place without a way on is never tried again.
         """
-        if stretch.startswith(SPACE * 2):
-            return self.merged(stretch)
+        spaces = len(stretch) - len(stretch.lstrip(SPACE))
+        if spaces > 1:
+            word = self.shortest_path(stretch[spaces - 1:]) if spaces < len(stretch) else [SPACE]
+            alone = word[0] == SPACE
+            return [*self.run_of_spaces(spaces - 1 + alone), *word[alone:]]
         starts, beside = self.starts, self.beside
         pieces, place, size = [], 0, len(stretch)
         closed = set()  # places from which no finite path leads to the end

@@ -113,15 +113,16 @@ def fit(texts: list[list[bytes]], labels: np.ndarray, steps: int = 400, batch: i
     return net
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, chunks_per_doc: int = 8, label: str = "quality") -> Network:
-    """Fits a network to at most ``sample_docs`` labelled documents, half of
-    each label, with ``chunks_per_doc`` chunks spread over each whole text."""
+def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, label: str = "quality") -> Network:
+    """Fits a network to the whole texts of at most ``sample_docs`` labelled
+    documents, half of each label."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             texts = [(t or "").encode("utf-8", "replace") for t in rows["text"]]
-            starts = [sorted({int(s) for s in np.linspace(0, max(0, len(t) - CHUNK), chunks_per_doc)}) for t in texts]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"], "chunks": [[t[s:s + CHUNK] for s in at] for t, at in zip(texts, starts)]})
+            ends = [max(0, len(t) - CHUNK) for t in texts]  # where the last chunk starts
+            chunks = [[t[at:at + CHUNK] for at in (*range(0, end, CHUNK), end)] for t, end in zip(texts, ends)]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"], "chunks": chunks})
 
     half = sample_docs // 2
     sample = (training_sample(docs, labels, label, {0: half, 1: half})

@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.components import LocalGroups, connected_components
+from branchlens.llm.components import LocalGroups
+from branchlens.operators.components import connected_components
 from branchlens.session import cut_lineage
 
 SEED = 42
@@ -82,7 +83,7 @@ def _near(a: np.ndarray, b: np.ndarray, radius: int) -> Iterator[tuple[int, int,
                 yield i, start, hits
 
 
-def near_groups(prints: DataFrame, radius: int = 4, tile_rows: int = 1 << 15,
+def near_groups(prints: DataFrame, radius: int = 4, tile_rows: int = 1 << 17,
                 fingerprint: str = "fingerprint", item: str = "doc_id") -> DataFrame:
     """(fingerprint, component_id) for every distinct fingerprint.
 

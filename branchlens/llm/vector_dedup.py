@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.components import LocalGroups, connected_components
+from branchlens.llm.components import LocalGroups
 from branchlens.llm.vectors import distinct_vectors, usable
+from branchlens.operators.components import connected_components
 from branchlens.session import cut_lineage
 
 _ROWS_AT_ONCE = 512
@@ -112,7 +113,8 @@ def _links(classes: DataFrame, threshold: float, sample_rows: int, most_cells: i
         return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
 
     own = members.where("at_home").select("cell", tile(1, "home_tiles").alias("i"), every("tiles").alias("j"), F.lit(True).alias("own"), "id", "v", "copies", "cells")
-    others = members.select("cell", every("home_tiles").alias("i"), tile(2, "tiles").alias("j"), F.lit(False).alias("own"), "id", "v", "copies", "cells")
+    others = members.select("cell", every("home_tiles").alias("i"), tile(2, "tiles").alias("j"), F.lit(False).alias("own"), "id", "v", "copies",
+                            F.slice("cells", 1, 1).alias("cells"))  # only its home is needed
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         x, y = group[group["own"]], group[~group["own"]]
