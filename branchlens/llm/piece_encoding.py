@@ -20,7 +20,6 @@ from __future__ import annotations
 import functools
 import heapq
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -29,10 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-from branchlens.llm.tokens import tokenizer_dir
+from branchlens.llm.tokens import SPACE, STRETCH, tokenizer_dir, within_stretches
 
-SPACE = "▁"
-_STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _MOST_KNOWN = 3 << 18  # about 100 MB
 _MOST_PAIRS = 1 << 19
 
@@ -45,7 +42,7 @@ def transducer(model_file: str) -> PieceTransducer:
 
 class PieceTransducer(dict):
     """Composes a BPE model with texts.  As a dict it holds the ids, as bytes,
-    of the stretches between spaces that were composed lately."""
+    of the stretches that were composed lately."""
 
     def __init__(self, model_file: str):
         super().__init__()
@@ -55,7 +52,7 @@ class PieceTransducer(dict):
         kinds = model.SentencePiece
         normal = [p.piece for p in model.pieces if p.type == kinds.NORMAL]
         if (model.normalizer_spec.precompiled_charsmap or model.normalizer_spec.remove_extra_whitespaces or not model.trainer_spec.byte_fallback
-                or model.trainer_spec.model_type != model.trainer_spec.BPE or any(SPACE in p.lstrip(SPACE) for p in normal)):
+                or model.trainer_spec.model_type != model.trainer_spec.BPE or not within_stretches(normal)):
             raise ValueError("only BPE models with byte fallback, an identity normaliser and pieces within words are supported")
         self.prefix = SPACE if model.normalizer_spec.add_dummy_prefix else ""
         self.runs: dict[int, list[str]] = {}
@@ -161,7 +158,7 @@ class PieceTransducer(dict):
         """The ids of a text; none for a null or empty one."""
         if not text:
             return np.empty(0, np.int32)
-        return np.frombuffer(b"".join(map(self.__getitem__, _STRETCH.findall(self.prefix + text.replace(" ", SPACE)))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, STRETCH.findall(self.prefix + text.replace(" ", SPACE)))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the space that encoding put before it."""

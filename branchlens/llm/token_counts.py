@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import heapq
 import os
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,11 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from branchlens.llm.tokens import tokenizer_dir
+from branchlens.llm.tokens import SPACE, STRETCH, tokenizer_dir, within_stretches
 
-SPACE = "▁"
-#: No piece goes on after a word with a space, so nothing merges across these stretches.
-_STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _LONGEST_KEPT = 32
 _MOST_KEPT = 1 << 19
 
@@ -40,7 +36,7 @@ class MergeCounter(dict):
         normalizer = model.normalizer_spec
         if (model.trainer_spec.model_type != model.trainer_spec.BPE or not model.trainer_spec.byte_fallback
                 or normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces
-                or any(SPACE in piece.lstrip(SPACE) or not normal.keys() >= set(piece) for piece in normal)):
+                or not within_stretches(normal) or not normal.keys() >= set("".join(normal))):
             raise ValueError("only BPE models with byte fallback, an identity normaliser and pieces within words are supported")
         self.ranks = normal
         self.prefix = SPACE if normalizer.add_dummy_prefix else ""
@@ -78,7 +74,7 @@ class MergeCounter(dict):
         """The number of tokens of a text; none for a null or empty one."""
         if not text:
             return 0
-        return sum(map(self.__getitem__, _STRETCH.findall(self.prefix + text.replace(" ", SPACE))))
+        return sum(map(self.__getitem__, STRETCH.findall(self.prefix + text.replace(" ", SPACE))))
 
 
 @functools.cache

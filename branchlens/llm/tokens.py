@@ -6,7 +6,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,18 @@ import tokenizers
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = ("<|endoftext|>", 50256)
 
+#: How SentencePiece writes a space.
+SPACE = "▁"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Spaces with the Latin letters or the other characters after them.
+STRETCH = re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+")
+
+
+def within_stretches(pieces: Iterable[str]) -> bool:
+    """Whether no piece goes beyond a stretch, so that each stretch of a text
+    can be encoded, and remembered, by itself."""
+    return all(map(STRETCH.fullmatch, pieces))
+
 
 def tokenizer_dir(folder: str | None = None) -> str:
     """The folder of vocabulary files: the one given, or else $TOKENIZER_DIR."""
