@@ -25,7 +25,7 @@ from branchlens.params import ReportParams
 from branchlens.session import path_join, run_dir
 from branchlens.sources.schemas import SOURCE_SCHEMAS
 from branchlens.sources.tables import SourceTables, load_sources, validate_schema
-from branchlens.streaming.changelog import changelog_writer, current_table, fold
+from branchlens.streaming.changelog import Step, changelog_writer, current_table, fold
 
 STATIC_TABLES = ("users_new", "lessons_mapping", "branch", "branch_types", "tracks", "track_name")
 
@@ -84,25 +84,26 @@ def daily_best_visits(visits: DataFrame, src: SourceTables, params: ReportParams
                        (-F.col("best.below")).cast("int").alias("lesson_no"), "branch_id")
 
 
-def start(result: DataFrame, log_path: str, checkpoint: str, *,
+def start(result: DataFrame, log_path: str, checkpoint: str, *, reduce: Step | None = None,
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Starts a streaming aggregate in update mode into the changelog:
-    once over everything present (``available_now``) or continuously."""
+    """Starts a stream in update mode into the changelog, each batch as
+    ``reduce`` makes it: once over everything present (``available_now``) or
+    continuously."""
     writer = (result.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(log_path))
+              .foreachBatch(changelog_writer(log_path, reduce))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def run_to_table(result: DataFrame, out: str, keys: list[str], schema: StructType) -> DataFrame:
+def run_to_table(result: DataFrame, out: str, merge: list[str] | Step, schema: StructType, reduce: Step | None = None) -> DataFrame:
     """Runs a stream over everything present that the checkpoint in ``out``
     hasn't seen, and returns the current table."""
     spark, log = result.sparkSession, path_join(out, "log")
-    start(result, log, path_join(out, "checkpoint")).awaitTermination()
-    fold(spark, log, keys, schema)
-    return current_table(spark, log, keys, schema)
+    start(result, log, path_join(out, "checkpoint"), reduce=reduce).awaitTermination()
+    fold(spark, log, merge, schema)
+    return current_table(spark, log, merge, schema)
 
 
 def run_weekly_active(spark: SparkSession, visits_path: str, src: SourceTables, params: ReportParams,

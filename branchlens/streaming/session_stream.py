@@ -1,22 +1,17 @@
 """Study sessions kept current as visits arrive.
 
-Custom state per learner and UTC day holds the day's stretches of study.  A
-visit extends the stretch next to it, and a late one between two of them joins
-both.  Stretches of a day are more than a pause apart, so at most 86,400 / gap
-of them are kept, however many visits there are.  Sessions over midnight
-are put together when the table is read.
+The table behind the stream holds stretches of study.  Visits of a learner that
+fall within the same pause-long piece of the clock always belong to one session,
+so at most one stretch is kept for each piece, however many visits there are.  A
+batch is reduced to its stretches, and those of all batches are merged when the
+table is read: a late visit extends the stretch next to it, or joins two.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from branchlens.operators.activity import eligible_users, visit_days
 from branchlens.operators.sessions import SESSION_GAP, joined_parts
@@ -24,49 +19,36 @@ from branchlens.params import ReportParams
 from branchlens.session import run_dir
 from branchlens.sources.tables import SourceTables, load_sources
 from branchlens.streaming.activity_stream import STATIC_TABLES, run_to_table, stored_visits_glob, visit_stream
+from branchlens.streaming.changelog import dealt_by
 
-STATE = StructType([StructField("starts", ArrayType(LongType())), StructField("ends", ArrayType(LongType()))])
-STRETCHES = StructType([StructField("user_id", LongType()), StructField("day", LongType()), *STATE.fields])
-
-
-def joined(starts: np.ndarray, ends: np.ndarray, gap: int) -> tuple[list[int], list[int]]:
-    """Stretches in order of time, with those at most ``gap`` apart made one."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    first = np.r_[True, starts[1:] - ends[:-1] > gap]
-    return starts[first].tolist(), ends[np.r_[first[1:], True]].tolist()
+STRETCHES = StructType([StructField(c, LongType()) for c in ("user_id", "started_at", "ended_at")])
 
 
-def keep_stretches(gap: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The state's update: adds new visits, and passes the day on if it changed."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = tuple(map(list, state.get)) if state.exists else ([], [])
-        now = before
-        for batch in batches:
-            times = batch["visited_at"].to_numpy(np.int64)
-            now = joined(*[np.r_[np.array(side, np.int64), times] for side in now], gap)
-        if now != before:
-            state.update(now)
-            yield pd.DataFrame({"user_id": [key[0]], "day": [key[1]], "starts": [now[0]], "ends": [now[1]]})
-    return update
+def merged_stretches(stretches: DataFrame, gap: int) -> DataFrame:
+    """Stretches of a learner made one where they begin in the same piece of the
+    clock: such beginnings are at most ``gap`` seconds apart."""
+    piece = F.floor(F.col("started_at") / (gap + 1)).alias("_piece")
+    return (stretches.groupBy("user_id", piece)
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")).drop("_piece"))
 
 
 def session_stretches(visits: DataFrame, src: SourceTables, params: ReportParams, gap: int) -> DataFrame:
-    """The changed days of a stream of visits, each with all its stretches."""
-    counted = visit_days(src, params, date_range=False, visits=visits).select("user_id", F.floor(F.col("visited_at") / 86_400).alias("day"), "visited_at")
-    return counted.groupBy("user_id", "day").applyInPandasWithState(keep_stretches(gap), STRETCHES, STATE, "update", GroupStateTimeout.NoTimeout)
+    """The stretches of study in a batch of visits."""
+    counted = visit_days(src, params, date_range=False, visits=visits)
+    return merged_stretches(counted.select("user_id", F.col("visited_at").alias("started_at"), F.col("visited_at").alias("ended_at")), gap)
 
 
 def run_study_sessions(spark: SparkSession, visits_path: str, src: SourceTables, params: ReportParams, out: str,
                        *, gap: int = SESSION_GAP, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes the visit files under ``visits_path`` that the checkpoint in
     ``out`` hasn't seen, and returns all sessions so far: user_id, branch_id,
-    started_at and ended_at (epoch seconds)."""
-    stretches = session_stretches(visit_stream(spark, visits_path, max_files_per_trigger), src, params, gap)
-    days = run_to_table(stretches, out, ["user_id", "day"], STRETCHES)
-    parts = days.select("user_id", F.explode(F.arrays_zip("starts", "ends")).alias("part")).select(
-        "user_id", F.col("part.starts").alias("started_at"), F.col("part.ends").alias("ended_at"))
-    return (joined_parts(parts, ["user_id"], gap).join(eligible_users(src, params).select("user_id", "branch_id"), "user_id")
+    started_at and ended_at (epoch seconds).  Runs into the same ``out`` have the
+    same ``gap``."""
+    # by learner at once, as sessions are joined within a learner
+    stretches = run_to_table(visit_stream(spark, visits_path, max_files_per_trigger), out,
+                             lambda rows: merged_stretches(dealt_by(rows, "user_id"), gap), STRETCHES,
+                             reduce=lambda visits: session_stretches(visits, src, params, gap))
+    return (joined_parts(stretches, ["user_id"], gap).join(eligible_users(src, params).select("user_id", "branch_id"), "user_id")
             .select("user_id", "branch_id", "started_at", "ended_at"))
 
 

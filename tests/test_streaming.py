@@ -122,6 +122,21 @@ def test_late_visits_join_sessions(spark):
     assert found[2] == [(1, 0, 3000), (1, 43_140, 44_900), (2, -1801, -1801), (2, 0, 0)]
 
 
+def test_a_batch_keeps_one_stretch_however_many_visits(spark, capsys):
+    from builders import BRANCH, BRANCH_TYPES, LESSONS, TRACK_NAMES, TRACKS, lesson, make_sources, noon
+    from branchlens.sources.schemas import SOURCE_SCHEMAS
+    from branchlens.streaming.session_stream import session_stretches
+    src = make_sources(spark, branch=BRANCH, branch_types=BRANCH_TYPES, lessons_mapping=LESSONS, track_name=TRACK_NAMES, tracks=TRACKS, users_new=[])
+    start = noon("2024-04-10") // 1801 * 1801
+    visits = spark.createDataFrame([(1, 1, lesson(5), start + i % 1801) for i in range(4000)] + [(1, 1, lesson(5), start + 1801)],
+                                   SOURCE_SCHEMAS["lessons_followup"])
+    stretches = session_stretches(visits, src, ReportParams(), 1800)
+    assert sorted(map(tuple, stretches.collect())) == [(1, start, start + 1800), (1, start + 1801, start + 1801)]
+    stretches.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_stored_sessions_in_one_stream(spark, sf001):
     from branchlens.streaming.session_stream import streaming_study_sessions
     assert_same_rows(streaming_study_sessions(spark, sf001), duck_views(sf001), reference_sql("streaming_study_sessions"))
