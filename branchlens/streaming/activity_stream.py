@@ -1,13 +1,14 @@
 """Streaming versions of the activity reports.
 
 Visits are read as a file stream (``readStream`` over the folder of visit
-files, rows in stored order) and joined to the static dimension and user
-tables.  There is no date range and no watermark: a late visit counts like
-any other, so state grows with the distinct keys of the result.  Use a
-RocksDB state store for large state (see ``RECOMMENDED_CONF``).
-
-Both queries write their changes through ``foreachBatch`` into a changelog
-(``branchlens.streaming.changelog``); restarting from the same checkpoint
+files, rows in stored order).  Each batch is first reduced to one row per
+learner and day or week, and only then joined to the users, so that an account
+with a large share of all visits doesn't land in one task.  There is no date
+range and no watermark: a late visit counts like any other.
+
+The reduced batches go through ``foreachBatch`` into a changelog
+(``branchlens.streaming.changelog``), whose rows are merged when the table is
+read, so no state is held in memory; restarting from the same checkpoint
 resumes after the last committed batch without counting anything twice.
 """
 
@@ -20,22 +21,22 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
                                StructType)
 
 from branchlens.functions.dates import week_start_of
-from branchlens.operators.activity import eligible_users, ranked_tracks, visit_days
+from branchlens.operators.activity import eligible_users, top_visit_per_day, visit_days
 from branchlens.params import ReportParams
 from branchlens.session import path_join, run_dir
 from branchlens.sources.schemas import SOURCE_SCHEMAS
 from branchlens.sources.tables import SourceTables, load_sources, validate_schema
-from branchlens.streaming.changelog import Step, changelog_writer, current_table, fold
+from branchlens.streaming.changelog import Step, changelog_writer, current_table, dealt_by, fold
 
 STATIC_TABLES = ("users_new", "lessons_mapping", "branch", "branch_types", "tracks", "track_name")
 
 WEEKLY_SCHEMA = StructType([
     StructField("branch_id", LongType()), StructField("week_start", DateType()),
-    StructField("active_users", LongType())])
+    StructField("user_id", LongType())])
 DAILY_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("lesson_date", DateType()),
-    StructField("track", StringType()), StructField("lesson_no", IntegerType()),
-    StructField("branch_id", LongType())])
+    StructField("track", StringType()), StructField("track_id", LongType()),
+    StructField("lesson_no", IntegerType()), StructField("branch_id", LongType())])
 
 
 def visit_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,35 +54,34 @@ def visit_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def _counted_visits(visits: DataFrame, src: SourceTables, params: ReportParams) -> DataFrame:
-    days = visit_days(src, params, date_range=False, visits=visits)
-    users = eligible_users(src, params).select("user_id", "branch_id")
-    return days.join(users, "user_id", "inner")
+def weekly_learners(visits: DataFrame, src: SourceTables, params: ReportParams) -> DataFrame:
+    """The learners active in a batch of visits: branch_id, week_start, user_id."""
+    weeks = (visit_days(src, params, date_range=False, visits=visits)
+             .select("user_id", week_start_of("lesson_date").alias("week_start")).distinct())
+    return (weeks.join(eligible_users(src, params).select("user_id", "branch_id"), "user_id", "inner")
+            .select("branch_id", "week_start", "user_id"))
 
 
-def weekly_active_counts(visits: DataFrame, src: SourceTables, params: ReportParams) -> DataFrame:
-    """Distinct users per branch and Sunday week, as a streaming aggregate:
-    each (branch, week, user) is kept once in state, then counted."""
-    v = _counted_visits(visits, src, params).select(
-        "branch_id", week_start_of("lesson_date").alias("week_start"), "user_id")
-    return (v.dropDuplicates(["branch_id", "week_start", "user_id"])
-            .groupBy("branch_id", "week_start").agg(F.count("*").alias("active_users")))
+def daily_best_visits(visits: DataFrame, src: SourceTables, params: ReportParams) -> DataFrame:
+    """The best visit per learner and day in a batch of visits.
 
+    It holds the lesson, the track's name and its id themselves, so that days
+    already counted keep their track when tracks are added later."""
+    best = top_visit_per_day(src, params, visit_days(src, params, date_range=False, visits=visits))
+    return (best.join(eligible_users(src, params).select("user_id", "branch_id"), "user_id", "inner")
+            .select(*DAILY_SCHEMA.fieldNames()))
 
-def daily_best_visits(visits: DataFrame, src: SourceTables, params: ReportParams) -> DataFrame:
-    """The best visit per learner and day, as a streaming aggregate.
 
-    State holds the lesson, the track's name and its id themselves, so that
-    days already counted keep their track when tracks are added later.  The
-    least of (-lesson, unnamed, name, id) is the highest lesson with the same
-    tie-break as in the activity table."""
-    tracks = ranked_tracks(src, params).select("track_id", "track")
-    v = _counted_visits(visits, src, params).join(tracks, "track_id", "inner")
-    best = v.groupBy("user_id", "lesson_date", "branch_id").agg(F.min(F.struct(
-        (-F.col("lesson_no").cast("long")).alias("below"), F.col("track").isNull().alias("unnamed"),
-        "track", "track_id")).alias("best"))
-    return best.select("user_id", "lesson_date", "best.track",
-                       (-F.col("best.below")).cast("int").alias("lesson_no"), "branch_id")
+def best_of_batches(rows: DataFrame) -> DataFrame:
+    """The best of each learner-day's logged visits, under the branch of the
+    latest batch.  The least of (-lesson, unnamed, name, id) is the highest
+    lesson with the same tie-break as in the activity table."""
+    best = dealt_by(rows, "user_id", "lesson_date").groupBy("user_id", "lesson_date").agg(
+        F.min(F.struct((-F.col("lesson_no").cast("long")).alias("below"), F.col("track").isNull().alias("unnamed"),
+                       "track", "track_id")).alias("best"),
+        F.max(F.struct("batch_id", "branch_id")).alias("latest"))
+    return best.select("user_id", "lesson_date", "best.track", "best.track_id",
+                       (-F.col("best.below")).cast("int").alias("lesson_no"), "latest.branch_id")
 
 
 def start(result: DataFrame, log_path: str, checkpoint: str, *, reduce: Step | None = None,
@@ -110,15 +110,18 @@ def run_weekly_active(spark: SparkSession, visits_path: str, src: SourceTables,
                       out: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every visit file present under ``visits_path`` not yet
     processed by the checkpoint in ``out`` and returns the current table."""
-    counts = weekly_active_counts(visit_stream(spark, visits_path, max_files_per_trigger), src, params)
-    return run_to_table(counts, out, ["branch_id", "week_start"], WEEKLY_SCHEMA)
+    learners = run_to_table(visit_stream(spark, visits_path, max_files_per_trigger), out,
+                            lambda rows: rows.select(*WEEKLY_SCHEMA.fieldNames()).distinct(), WEEKLY_SCHEMA,
+                            reduce=lambda visits: weekly_learners(visits, src, params))
+    return learners.groupBy("branch_id", "week_start").agg(F.count("*").alias("active_users"))
 
 
 def run_daily_activity(spark: SparkSession, visits_path: str, src: SourceTables, params: ReportParams,
                        out: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Like ``run_weekly_active`` for the learner-day activity rows."""
-    best = daily_best_visits(visit_stream(spark, visits_path, max_files_per_trigger), src, params)
-    return run_to_table(best, out, ["user_id", "lesson_date"], DAILY_SCHEMA)
+    days = run_to_table(visit_stream(spark, visits_path, max_files_per_trigger), out, best_of_batches, DAILY_SCHEMA,
+                        reduce=lambda visits: daily_best_visits(visits, src, params))
+    return days.drop("track_id")
 
 
 def stored_visits_glob(source_dir: str) -> str:

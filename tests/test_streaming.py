@@ -98,6 +98,38 @@ def test_days_keep_their_track_when_a_track_is_added(spark):
     assert sorted((r.user_id, r.track, r.lesson_no) for r in daily.collect()) == [(1, "Web", 5), (2, "Art", 5)]
 
 
+def test_a_day_keeps_its_lesson_when_the_learner_moves(spark):
+    from builders import BRANCH, BRANCH_TYPES, LESSONS, TRACK_NAMES, TRACKS, lesson, make_sources, noon
+    branches = [BRANCH[0], (11, *BRANCH[0][1:])]
+    src = [make_sources(spark, branch=branches, branch_types=BRANCH_TYPES, lessons_mapping=LESSONS, track_name=TRACK_NAMES, tracks=TRACKS,
+                        users_new=[(1, "ann", "lee", "x@example.org", 0, at)]) for at in (BRANCH[0][0], 11)]
+    scratch = tempfile.mkdtemp(prefix="stream-moves-")
+    parts = _write_visit_files(spark, os.path.join(scratch, "parts"), [[(1, 1, lesson(n), noon("2024-04-10"))] for n in (5, 4)])
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for upto in (1, 2):
+        _stage(parts, upto, inbox)
+        daily = run_daily_activity(spark, inbox, src[upto - 1], ReportParams(), os.path.join(scratch, "d"))
+    assert [(r.lesson_no, r.branch_id) for r in daily.collect()] == [(5, 11)]
+
+
+def test_visits_are_reduced_before_they_meet_the_users(spark, capsys):
+    from builders import BRANCH, BRANCH_TYPES, LESSONS, TRACK_NAMES, TRACKS, lesson, make_sources, noon
+    from branchlens.sources.schemas import SOURCE_SCHEMAS
+    from branchlens.streaming import activity_stream
+    src = make_sources(spark, branch=BRANCH, branch_types=BRANCH_TYPES, lessons_mapping=LESSONS, track_name=TRACK_NAMES, tracks=TRACKS,
+                       users_new=[(1, "ann", "lee", "x@example.org", 0, 10)])
+    visits = spark.createDataFrame([(1, 1, lesson(5), noon("2024-04-10") + i) for i in range(500)], SOURCE_SCHEMAS["lessons_followup"])
+    for reduced in (activity_stream.daily_best_visits, activity_stream.weekly_learners):
+        rows = reduced(visits, src, ReportParams())
+        assert rows.count() == 1
+        capsys.readouterr()
+        rows.explain()
+        lines = capsys.readouterr().out.splitlines()
+        users = next(i for i, line in enumerate(lines) if "Join [user_id" in line)
+        assert any("HashAggregate(keys=[user_id" in line for line in lines[users:])
+
+
 def test_late_visits_join_sessions(spark):
     from builders import BRANCH, BRANCH_TYPES, LESSONS, TRACK_NAMES, TRACKS, lesson, make_sources, noon
     src = make_sources(spark, branch=BRANCH, branch_types=BRANCH_TYPES, lessons_mapping=LESSONS, track_name=TRACK_NAMES, tracks=TRACKS,
